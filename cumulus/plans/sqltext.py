@@ -28,13 +28,18 @@ from cumulus.functions.physics import (
 )
 
 
+def isnan(c: str) -> str:
+    """NaN test spelled so that Parquet statistics cannot fold it away."""
+    return f"(NOT isfinite({c}) AND NOT isinf({c}))"
+
+
 def nn(c: str) -> str:
     """NaN as NULL."""
-    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+    return f"(CASE WHEN {isnan(c)} THEN NULL ELSE {c} END)"
 
 
 def supersaturation(s: str = "S_max", rh: str = "RH") -> str:
-    return f"(CASE WHEN {s} IS NULL OR isnan({s}) THEN {rh} - 1 ELSE {s} END)"
+    return f"(CASE WHEN {s} IS NULL OR {isnan(s)} THEN {rh} - 1 ELSE {s} END)"
 
 
 def mode_count(max_modes: int = MAX_MODES) -> str:
@@ -45,7 +50,7 @@ def mode_count(max_modes: int = MAX_MODES) -> str:
 
 
 def valid(s: str = "S_max", lo: float = 0.0, hi: float = 0.2) -> str:
-    return f"({s} IS NOT NULL AND NOT isnan({s}) AND {s} > {lo!r} AND {s} < {hi!r})"
+    return f"({s} IS NOT NULL AND NOT {isnan(s)} AND {s} > {lo!r} AND {s} < {hi!r})"
 
 
 def saturation_vapor_pressure(t: str) -> str:
