@@ -13,6 +13,7 @@ from cumulus.session import local_session
 TABLES = ("designs", "parcel_steps", "particles", "run_outcomes", "run_shards", "grid_cells", "priors", "sweeps")
 
 
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -27,6 +28,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def data_root_dir() -> str:
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
