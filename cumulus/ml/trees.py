@@ -60,7 +60,7 @@ def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("shard",
 
 
 def tune_grid(
-    train: DataFrame, seed: int = 42, folds: int = FOLDS, parallelism: int = 4
+    train: DataFrame, seed: int = 42, folds: int = FOLDS, parallelism: int | None = None
 ) -> tuple[DataFrame, PipelineModel]:
     """(one row per candidate with cv_rmse and chosen, the winner refitted on all rows).
 
@@ -72,15 +72,24 @@ def tune_grid(
     ready = fit_ready(train)
     prep = Pipeline(stages=preprocessing_stages()).fit(ready)
     fold = F.pmod(F.xxhash64(F.lit(seed), "shard", "simulation_id"), F.lit(folds)).cast("int")
-    scaled = prep.transform(ready).withColumn("fold", fold)
+    # Every candidate and fold reads the scaled rows; keep them rather than recompute the split.
+    scaled = prep.transform(ready).withColumn("fold", fold).persist()
+    parallelism = parallelism or train.sparkSession.sparkContext.defaultParallelism
     gbt = boosted_trees(seed)
     grid = ParamGridBuilder().addGrid(gbt.maxDepth, list(MAX_DEPTHS)).addGrid(gbt.stepSize, list(LEARNING_RATES)).build()
     grid = sorted(grid, key=lambda p: (p[gbt.maxDepth], p[gbt.stepSize]))
     evaluator = RegressionEvaluator(labelCol="z", predictionCol="z_hat", metricName="rmse")
     cv = CrossValidator(
-        estimator=gbt, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", parallelism=parallelism, seed=seed
+        estimator=gbt,
+        estimatorParamMaps=grid,
+        evaluator=evaluator,
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=parallelism,
+        seed=seed,
     )
     fitted = cv.fit(scaled)
+    scaled.unpersist()
     metrics = list(fitted.avgMetrics)
     best = min(range(len(grid)), key=lambda i: (metrics[i], grid[i][gbt.maxDepth], grid[i][gbt.stepSize]))
     spark = train.sparkSession
