@@ -280,3 +280,93 @@ COMPARE_PROFILES_SQL = (
     f"ON r.shard = s.profile || '.csv' WHERE {q.valid('r.S_max')}))",
     1,
 )
+
+
+# --- custom learners ----------------------------------------------------------
+
+
+def scaled_sets(
+    spark: SparkSession, data_dir: str, num_modes: int = DEFAULT_MODES, seed: int = SEED
+) -> tuple[DataFrame, DataFrame, list[float], list[float]]:
+    """(train, test, means, sds): rows with scaled log features ``x``; train rows also carry ``z``."""
+    train, test = split_training_rows(spark, data_dir, num_modes, seed)
+    train = trees.fit_ready(train)
+    means, sds = fit_scaling(train.withColumn("features", log_features(F.col("features"))))
+    x = apply_scaling(log_features(F.col("features")), means, sds).alias("x")
+    return (
+        train.select("shard", "simulation_id", "label", "z", x),
+        test.select("shard", "simulation_id", "label", x),
+        means,
+        sds,
+    )
+
+
+def _save_scaling(spark: SparkSession, path: str, means: list[float], sds: list[float]) -> None:
+    spark.createDataFrame([(i, m, s) for i, (m, s) in enumerate(zip(means, sds))], "pos int, mean double, sd double").write.mode(
+        "overwrite"
+    ).parquet(path)
+
+
+def fit_network(
+    spark: SparkSession,
+    data_dir: str,
+    num_modes: int = DEFAULT_MODES,
+    epochs: int = 2000,
+    batch: int = 1000,
+    seed: int = SEED,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Held-out rows with their label and the network's prediction; weights and scaling are saved."""
+    from cumulus.ml import network
+
+    train, test, means, sds = scaled_sets(spark, data_dir, num_modes, seed)
+    n_in = len(means)
+    weights = network.train_network(train, n_in, epochs=epochs, batch=batch, seed=seed)
+    target = out_dir or work_dir(spark, "network")
+    spark.createDataFrame([(n_in, weights.tolist())], "inputs int, weights array<double>").write.mode("overwrite").parquet(
+        f"{target}/weights"
+    )
+    _save_scaling(spark, f"{target}/scaling", means, sds)
+    scored = network.score_network(test.select("shard", "simulation_id", "x"), weights, n_in)
+    predicted = scored.select("shard", "simulation_id", from_unbounded(F.col("z_hat")).alias("prediction"))
+    return held_out_pairs(test, predicted)
+
+
+def fit_gaussian_process(
+    spark: SparkSession, data_dir: str, num_modes: int = DEFAULT_MODES, seed: int = SEED, out_dir: str | None = None
+) -> DataFrame:
+    """Held-out rows with their label and the expert committee's prediction; experts are saved."""
+    from cumulus.ml import gaussian
+
+    train, test, means, sds = scaled_sets(spark, data_dir, num_modes, seed)
+    target = out_dir or work_dir(spark, "gaussian-process")
+    gaussian.fit_committee(train, seed).write.mode("overwrite").parquet(f"{target}/experts")
+    _save_scaling(spark, f"{target}/scaling", means, sds)
+    scored = gaussian.score_committee(test.select("shard", "simulation_id", "x"), f"{target}/experts", len(means))
+    predicted = scored.select("shard", "simulation_id", from_unbounded(F.col("z_hat")).alias("prediction"))
+    return held_out_pairs(test, predicted)
+
+
+def train_activation_emulators(
+    spark: SparkSession, data_dir: str, num_modes: int = DEFAULT_MODES, seed: int = SEED, out_dir: str | None = None
+) -> DataFrame:
+    """Fits, tunes and saves every emulator; one row per model with its held-out RMSE and the mean predictor's."""
+    root = out_dir or work_dir(spark, "emulators")
+    results = {
+        "boosted_trees": fit_boosted_trees(spark, data_dir, num_modes, seed, out_dir=f"{root}/boosted_trees"),
+        "network": fit_network(spark, data_dir, num_modes, seed=seed, out_dir=f"{root}/network"),
+        "gaussian_process": fit_gaussian_process(spark, data_dir, num_modes, seed, out_dir=f"{root}/gaussian_process"),
+    }
+    tune_grid(spark, data_dir, num_modes, seed, out_dir=f"{root}/tuned_trees")
+    train, _ = split_training_rows(spark, data_dir, num_modes, seed)
+    mean_label = F.lit(train.agg(F.avg("label")).first()[0]).cast("double")
+    out = None
+    for name, pairs in results.items():
+        part = pairs.agg(
+            F.count(F.lit(1)).alias("test_rows"),
+            F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).alias("rmse"),
+            F.sqrt(F.avg(F.pow(mean_label - F.col("label"), 2))).alias("mean_rmse"),
+        ).select(F.lit(name).alias("model"), "test_rows", "rmse", "mean_rmse")
+        out = part if out is None else out.unionByName(part)
+    out.write.mode("overwrite").parquet(f"{root}/summary")
+    return spark.read.parquet(f"{root}/summary")
