@@ -191,3 +191,23 @@ def read_grid(spark, path: str, source: str) -> DataFrame:
     """Cells of one source; the filter on the partition column prunes the other sources' files."""
     stored = spark.read.parquet(path).where(F.col("source") == F.lit(source))
     return stored.select("case_id", "source", "t", "zc", *RAW_VARIABLES)
+
+
+# Variable names of array-form grids and their names in cell tables.
+ARRAY_NAMES = {"na": "N_aer", "nc": "N_liq", "qv": "qv", "qc": "qc"}
+
+
+def grid_from_arrays(arrays: DataFrame) -> DataFrame:
+    """Cells from array-form grids: one row per (case_id, source, zc) with arrays over time.
+
+    Input columns: case_id, source, zc, ``t`` (time coordinates) and one array
+    per variable in ``ARRAY_NAMES``, aligned with ``t``.  Output: one row per
+    (case_id, source, t, zc) with the variables renamed (na to N_aer, nc to
+    N_liq).  Each input row holds one height's series, so no task ever holds a
+    whole grid.
+    """
+    zipped = F.arrays_zip(F.col("t").alias("t"), *[F.col(v).alias(v) for v in ARRAY_NAMES])
+    cells = arrays.select("case_id", "source", "zc", F.explode(zipped).alias("_c"))
+    return cells.select(
+        "case_id", "source", F.col("_c.t").alias("t"), "zc", *[F.col(f"_c.{v}").alias(n) for v, n in ARRAY_NAMES.items()]
+    )
