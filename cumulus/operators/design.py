@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.columns import MODE_INPUTS
@@ -147,3 +147,69 @@ def shard_of_rank(rank: Column, n: Column, k: int) -> Column:
 
 def sweep_columns() -> Sequence[str]:
     return ("profile", "point", "axis", "value", "params")
+
+
+# Latin-hypercube bounds of one mode's design entries, in design order:
+# log10(N * mean) in m^-2, log10(mean) in m, stdev, kappa.
+MODE_BOUNDS = ((-3.0, 3.0), (-9.0, -5.0), (1.2, 3.0), (0.0, 1.5))
+# Then log10(velocity) in m/s, initial temperature in K, initial pressure in Pa.
+AMBIENT_BOUNDS = ((-2.0, 1.0), (248.0, 310.0), (50000.0, 105000.0))
+POINT_CHUNK = 100_000
+
+
+def _bound(dim: Column, num_modes: Column, which: int) -> Column:
+    """Lower (which=0) or upper (which=1) bound of design entry ``dim``."""
+    mode_part = F.lit(None).cast("double")
+    for k, b in enumerate(MODE_BOUNDS):
+        mode_part = F.when(dim % 4 == k, F.lit(b[which])).otherwise(mode_part)
+    amb = F.lit(None).cast("double")
+    for k, b in enumerate(AMBIENT_BOUNDS):
+        amb = F.when(dim - num_modes * 4 == k, F.lit(b[which])).otherwise(amb)
+    return F.when(dim < num_modes * 4, mode_part).otherwise(amb)
+
+
+def latin_hypercube(plans: DataFrame, seed: int = 42, buckets: int = 1024) -> DataFrame:
+    """A Latin-hypercube design per plan row (campaign, num_modes, n), in log units.
+
+    Every dimension's n strata each get exactly one point: a point's stratum in
+    a dimension is its rank under a seeded hash, found per (campaign, dim) by
+    bucketing the hash, ranking inside buckets and adding per-bucket offsets,
+    so no task ranks a whole campaign.  Within its stratum the point takes a
+    seeded jitter; the unit value is scaled to the bounds.  Points are spread
+    over tasks in chunks before they are expanded.
+    """
+    from cumulus.operators.sampling import seeded_uniform
+
+    chunks = plans.select(
+        "campaign", "num_modes", "n",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / F.lit(POINT_CHUNK)).cast("long"))).alias("_chunk"),
+    ).repartition("campaign", "_chunk")
+    start = F.col("_chunk") * F.lit(POINT_CHUNK)
+    points = chunks.select(
+        "campaign", "num_modes", "n",
+        F.explode(F.sequence(start, F.least(F.col("n"), start + F.lit(POINT_CHUNK)) - 1)).alias("point"),
+    )
+    cells = points.select("*", F.explode(F.sequence(F.lit(0), F.col("num_modes") * 4 + 2)).alias("dim"))
+    u = seeded_uniform(seed, F.col("campaign"), F.col("dim"), F.col("point"))
+    keyed = cells.withColumn("_u", u).withColumn("_b", F.floor(F.col("_u") * F.lit(buckets)).cast("int"))
+    local = keyed.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("campaign", "dim", "_b").orderBy("_u", "point")) - 1
+    )
+    counts = keyed.groupBy("campaign", "dim", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy("campaign", "dim").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("campaign", "dim", "_b", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    ranked = local.join(offsets, ["campaign", "dim", "_b"])
+    jitter = seeded_uniform(seed + 1, F.col("campaign"), F.col("dim"), F.col("point"))
+    unit = (F.col("_off") + F.col("_local") + jitter) / F.col("n")
+    lo, hi = _bound(F.col("dim"), F.col("num_modes"), 0), _bound(F.col("dim"), F.col("num_modes"), 1)
+    valued = ranked.select("campaign", "num_modes", "point", "dim", (lo + unit * (hi - lo)).alias("value"))
+    vectors = valued.groupBy("campaign", "num_modes", "point").agg(
+        F.sort_array(F.collect_list(F.struct("dim", "value"))).alias("_v")
+    )
+    return vectors.select(
+        "campaign",
+        F.col("point").cast("long").alias("point"),
+        F.col("num_modes").cast("int").alias("num_modes"),
+        F.col("_v.value").alias("params"),
+        F.lit(True).alias("log_units"),
+    )

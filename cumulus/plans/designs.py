@@ -139,3 +139,15 @@ VALUE_SWEEP_SQL = (
 def value_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each convergence base case repeated at the listed particle counts and step sizes."""
     return sensitivity.value_sweep(read_table(spark, data_dir, "designs"))
+
+
+# --- latin_hypercube --------------------------------------------------------
+
+
+def latin_hypercube(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A fresh Latin-hypercube design for each Latin-hypercube campaign, of its size and mode count."""
+    designs = read_table(spark, data_dir, "designs").where(F.col("campaign").startswith("lhs-"))
+    plans = designs.groupBy("campaign").agg(
+        F.max("num_modes").alias("num_modes"), F.count_distinct("run_id").alias("n")
+    )
+    return ops.latin_hypercube(plans, seed)

@@ -64,3 +64,20 @@ def test_exact_rank_and_batches(spark):
     sizes = sorted((r["s"], r["count"]) for r in shards)
     assert [s for s, _ in sizes] == list(range(1, 8))
     assert [c for _, c in sizes] == [72] * 3 + [71] * 4
+
+
+def test_latin_hypercube_one_point_per_stratum(spark):
+    from cumulus.operators.design import AMBIENT_BOUNDS, MODE_BOUNDS, latin_hypercube
+
+    plans = spark.createDataFrame([("a", 1, 37), ("b", 2, 500), ("c", 4, 1)], "campaign string, num_modes int, n long")
+    rows = latin_hypercube(plans, seed=9, buckets=8).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r["campaign"], []).append(r)
+    for name, m, n in (("a", 1, 37), ("b", 2, 500), ("c", 4, 1)):
+        pts = by[name]
+        assert len(pts) == n and all(len(p["params"]) == 4 * m + 3 for p in pts)
+        bounds = list(MODE_BOUNDS) * m + list(AMBIENT_BOUNDS)
+        for d, (lo, hi) in enumerate(bounds):
+            strata = sorted(int((p["params"][d] - lo) / (hi - lo) * n) for p in pts)
+            assert strata == list(range(n))
