@@ -74,6 +74,17 @@ def design_limits(designs: DataFrame) -> DataFrame:
     )
 
 
+def per_block(clean: DataFrame, per_run: DataFrame, key: str = "run_id") -> DataFrame:
+    """Joins per-run values onto rows laid out by (run_id, block) without moving those rows.
+
+    The per-run table meets the small block index first; the result then joins
+    the rows on (run_id, block), the layout they already have, so a run with a
+    very long series is never gathered into one task.
+    """
+    blocks = clean.select(key, "_blk").distinct()
+    return clean.join(blocks.join(per_run, key), [key, "_blk"])
+
+
 def stop_steps(
     steps: DataFrame, designs: DataFrame, patience: int | None = 5, block: int = DEFAULT_BLOCK
 ) -> tuple[DataFrame, DataFrame]:
@@ -87,20 +98,23 @@ def stop_steps(
     clean = distinct_steps(steps, block).withColumn("_S", supersaturation())
     # Running max of (S, -step): the peak so far and, on ties, the first step reaching it.
     best = F.when(F.col("_S").isNotNull(), F.struct(F.col("_S").alias("s"), (-F.col("step")).alias("neg_step")))
-    scanned = prefix_max(clean, best, "_best").join(limits, "run_id")
+    scanned = per_block(prefix_max(clean, best, "_best"), limits)
     by_time = F.col("time") > F.col("t_max")
     stop = by_time
     if patience is not None:
         by_peak = (F.col("_best.s") > 0) & ((F.col("step") + F.col("_best.neg_step")) >= F.lit(patience))
         stop = by_time | F.coalesce(by_peak, F.lit(False))
     flagged = scanned.withColumn("_stop", F.coalesce(stop, F.lit(False))).withColumn("_by_time", F.coalesce(by_time, F.lit(False)))
-    per_run = flagged.groupBy("run_id").agg(
-        F.min(F.when(F.col("_stop"), F.struct(F.col("step").alias("step"), F.col("_by_time").alias("by_time")))).alias("_first")
-    )
-    per_run = per_run.select(
-        "run_id",
-        F.col("_first.step").alias("stop_step"),
-        F.coalesce(F.col("_first.by_time"), F.lit(False)).alias("reached_z_max"),
+    first_stop = F.min(F.when(F.col("_stop"), F.struct(F.col("step").alias("step"), F.col("_by_time").alias("by_time"))))
+    # Per block first, on the rows' own layout; then per run over the few block rows.
+    per_run = (
+        flagged.groupBy("run_id", "_blk").agg(first_stop.alias("_first"))
+        .groupBy("run_id").agg(F.min("_first").alias("_first"))
+        .select(
+            "run_id",
+            F.col("_first.step").alias("stop_step"),
+            F.coalesce(F.col("_first.by_time"), F.lit(False)).alias("reached_z_max"),
+        )
     )
     return flagged.drop("_stop", "_by_time", "_best", "t_max"), per_run
 
@@ -110,7 +124,7 @@ def truncate_after_peak(
 ) -> DataFrame:
     """Steps up to and including each run's stop step (all if none), with reached_z_max."""
     clean, per_run = stop_steps(steps, designs, patience, block)
-    kept = clean.join(per_run, "run_id").where(F.col("stop_step").isNull() | (F.col("step") <= F.col("stop_step")))
+    kept = per_block(clean, per_run).where(F.col("stop_step").isNull() | (F.col("step") <= F.col("stop_step")))
     return kept.select(*STEP_COLUMNS, "reached_z_max", "_S")
 
 
