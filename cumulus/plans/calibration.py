@@ -91,7 +91,10 @@ def run_calibration(
         return spark.read.parquet(f"{root}/final").select(*cols), spark.read.parquet(f"{root}/trace")
     root = out_dir or work_dir(spark, "calibration")
     sample_rows(spark, data_dir, k, samples, seed).write.mode("overwrite").parquet(f"{root}/rows")
-    rows = spark.read.parquet(f"{root}/rows")
+    # Every round reads the same rows: keep them laid out by sample so a round moves only the ensemble.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.read.parquet(f"{root}/rows").select(*ops.ROW_COLUMNS, "shard", "simulation_id")
+    rows = rows.repartition(parts, "sample_id").persist()
     current = f"{root}/prior"
     prior_ensemble(spark, data_dir, samples, members, seed).write.mode("overwrite").parquet(current)
     for i in range(iterations):
@@ -112,6 +115,7 @@ def run_calibration(
         trace = earlier.unionByName(trace)
     trace.write.mode("overwrite").parquet(f"{root}/trace")
     final.write.mode("overwrite").parquet(f"{root}/final")
+    rows.unpersist()
     _DONE[key] = root
     return spark.read.parquet(f"{root}/final").select(*cols), spark.read.parquet(f"{root}/trace")
 
