@@ -77,7 +77,9 @@ def assign_shards(spark: SparkSession, data_dir: str, k: int = ASSIGN_SHARDS_K,
     ranked = exact_rank(designs.select("run_id").distinct(), "run_id")
     shards = ranked.select("run_id", ops.shard_of_rank(F.col("rank"), F.col("n"), k).alias("shard"))
     target = out_dir or work_dir(spark, "design-shards")
-    designs.join(shards, "run_id").write.mode("overwrite").partitionBy("shard").parquet(f"{target}/designs")
+    # One file per batch: each worker batch is read as a unit.
+    placed = designs.join(shards, "run_id").repartition("shard")
+    placed.write.mode("overwrite").partitionBy("shard").parquet(f"{target}/designs")
     return spark.read.parquet(f"{target}/designs").select("run_id", "shard").distinct()
 
 
