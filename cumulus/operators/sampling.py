@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 UNIT_BITS = 52
 DEFAULT_BUCKETS = 1 << 14
 COPY_CHUNK = 100_000
+ROWS_PER_BUCKET = 1_000_000
 
 
 def seeded_uniform(seed: int, *cols: Column | str) -> Column:
@@ -75,13 +76,16 @@ def exact_split(df: DataFrame, fraction: float = 0.8, seed: int = 42, buckets: i
     data and the seed.
     """
     cols = df.columns
+    n = _count(df)
+    # Enough buckets that none holds more than about a million rows.
+    buckets = max(buckets, -(-n // ROWS_PER_BUCKET))
     groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     u = seeded_uniform(seed, *cols)
     tie = F.xxhash64(F.lit(int(seed) + 1), *[F.col(c) for c in cols])
     keyed = groups.withColumn("_u", u).withColumn("_tie", tie)
     bucket = F.floor(F.col("_u") * F.lit(buckets)).cast("int")
     placed = exclusive_positions(keyed, bucket, [F.col("_u"), F.col("_tie")], F.col("_c"))
-    take = int(_count(df) * fraction)
+    take = int(n * fraction)
     counted = placed.withColumn("_k", F.greatest(F.lit(0), F.least(F.col("_c"), F.lit(take) - F.col("_pos"))))
     counted = counted.drop("_u", "_tie", "_pos")
     expanded = _expand_copies(counted, "_c", "_k", "_train")
@@ -93,27 +97,33 @@ def repeated_subsample(
 ) -> DataFrame:
     """``repeats`` independent samples of exactly min(k, pool size) distinct keys each.
 
-    Every (sample, key) pair gets a seeded uniform; a sample takes its k smallest.
-    Only pairs below a cut-off expected to keep about ``margin * k`` per sample
-    are shuffled; a sample left with fewer than k candidates is redrawn from its
-    full pool, so the result is exact.
+    Every (sample, key) pair gets a seeded uniform; a sample takes its k
+    smallest.  Only pairs below a cut-off expected to keep about ``margin * k``
+    per sample are shuffled.  Should any sample keep fewer than k, the cut-off
+    is widened for all samples and the draw repeated, which leaves the choice
+    unchanged (the k smallest uniforms are the same) and keeps every sample's
+    group near ``margin * k`` rows.
     """
     key = list(key)
     keys = pool.select(*key).distinct()
     n = _count(keys)
+    need = min(k, n)
     pairs = keys.select("*", F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("sample_id"))
     pairs = pairs.withColumn("_u", seeded_uniform(seed, F.col("sample_id"), *key))
     cut = min(1.0, (margin * k + 64.0) / max(n, 1))
-    candidates = pairs.where(F.col("_u") < F.lit(cut))
-    enough = (
-        candidates.groupBy("sample_id").agg(F.count(F.lit(1)).alias("_got"))
-        .where(F.col("_got") >= F.lit(min(k, n)))
-        .select("sample_id")
-    )
-    full_redraw = pairs.join(enough, "sample_id", "left_anti")
-    kept = candidates.join(enough, "sample_id", "left_semi").unionByName(full_redraw)
+    while True:
+        candidates = pairs.where(F.col("_u") < F.lit(cut))
+        if cut >= 1.0 or need == 0:
+            break
+        complete = (
+            candidates.groupBy("sample_id").agg(F.count(F.lit(1)).alias("_got"))
+            .where(F.col("_got") >= F.lit(need)).count()
+        )
+        if complete == repeats:
+            break
+        cut = min(1.0, cut * 4.0)
     w = Window.partitionBy("sample_id").orderBy("_u", *key)
-    ranked = kept.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.lit(k))
+    ranked = candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.lit(k))
     return ranked.select(F.col("sample_id").cast("int").alias("sample_id"), *key)
 
 
