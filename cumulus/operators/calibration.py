@@ -23,7 +23,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from cumulus.functions import physics as ph
 from cumulus.functions.physics import COEFFICIENT_NAMES, with_baseline_activation
-from cumulus.operators.sampling import seeded_uniform
+from cumulus.operators.sampling import keyed_uniform
 from cumulus.session import ship_package
 from cumulus.sources.runs import AMBIENT_INPUTS, mode_input_columns
 
@@ -48,8 +48,8 @@ def prior_ensemble(priors: DataFrame, samples: int = 100, members: int = 100, se
     per_sample = priors.select("name", "mean", "sd", F.explode(F.sequence(F.lit(1), F.lit(samples))).alias("sample_id"))
     spread = per_sample.repartition("sample_id")
     draws = spread.select("*", F.explode(F.sequence(F.lit(1), F.lit(members))).alias("member"))
-    u1 = seeded_uniform(seed, F.col("sample_id"), F.col("member"), F.col("name"), F.lit(1))
-    u2 = seeded_uniform(seed, F.col("sample_id"), F.col("member"), F.col("name"), F.lit(2))
+    u1 = keyed_uniform(seed, F.col("sample_id"), F.col("member"), F.col("name"), F.lit(1))
+    u2 = keyed_uniform(seed, F.col("sample_id"), F.col("member"), F.col("name"), F.lit(2))
     z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
     v = F.log(F.lit(1.0) + (F.col("sd") * F.col("sd")) / (F.col("mean") * F.col("mean")))
     u = F.log("mean") - v / F.lit(2.0) + F.sqrt(v) * z

@@ -29,6 +29,19 @@ def seeded_uniform(seed: int, *cols: Column | str) -> Column:
     return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << UNIT_BITS))
 
 
+def keyed_uniform(seed: int, *cols: Column | str) -> Column:
+    """A uniform number in (0, 1) from the seed and integer or text key columns.
+
+    The first 52 bits of md5("seed:key1:key2:...") scaled to (0, 1): portable,
+    so the same draw can be restated outside Spark from the same keys.  Used for
+    draws keyed by ids and names; :func:`seeded_uniform` is the faster choice
+    for hashing whole rows.
+    """
+    text = F.concat_ws(":", F.lit(str(int(seed))), *[(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols])
+    bits = F.conv(F.substring(F.md5(text), 1, UNIT_BITS // 4), 16, 10).cast("double")
+    return (bits + F.lit(0.5)) / F.lit(float(1 << UNIT_BITS))
+
+
 def exclusive_positions(df: DataFrame, bucket: Column, order: Sequence[Column], weight: Column | None = None) -> DataFrame:
     """Adds ``_pos``: the total weight of all rows before this one in (bucket, order) order.
 
@@ -109,7 +122,7 @@ def repeated_subsample(
     n = _count(keys)
     need = min(k, n)
     pairs = keys.select("*", F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("sample_id"))
-    pairs = pairs.withColumn("_u", seeded_uniform(seed, F.col("sample_id"), *key))
+    pairs = pairs.withColumn("_u", keyed_uniform(seed, F.col("sample_id"), *key))
     cut = min(1.0, (margin * k + 64.0) / max(n, 1))
     while True:
         candidates = pairs.where(F.col("_u") < F.lit(cut))

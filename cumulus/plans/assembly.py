@@ -148,3 +148,10 @@ POOL_SQL = (
     f"SELECT DISTINCT shard, simulation_id FROM run_shards WHERE {q.valid()} AND {q.mode_count()} = 1 "
     f"AND {q.nn('mode_1_act_frac_S_interp')} IS NOT NULL"
 )
+
+REPEATED_SUBSAMPLE_SQL = (
+    f"WITH pool AS ({POOL_SQL}), pairs AS (SELECT s.range AS sample_id, pool.* FROM pool, range(1, 101) s), "
+    f"ranked AS (SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY "
+    f"{q.keyed_uniform(42, 'sample_id', 'shard', 'simulation_id')}, shard, simulation_id) AS r FROM pairs) "
+    "SELECT CAST(sample_id AS INTEGER) AS sample_id, shard, simulation_id FROM ranked WHERE r <= 200"
+)

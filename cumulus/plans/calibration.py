@@ -16,7 +16,8 @@ from cumulus.functions.columns import MAX_MODES, nulls_for_nans
 from cumulus.operators import calibration as ops
 from cumulus.operators import runs as run_ops
 from cumulus.operators.sampling import repeated_subsample
-from cumulus.plans.assembly import calibration_pool
+from cumulus.plans import sqltext as q
+from cumulus.plans.assembly import REPEATED_SUBSAMPLE_SQL, calibration_pool
 from cumulus.session import work_dir
 from cumulus.sources.runs import AMBIENT_INPUTS, mode_input_columns
 from cumulus.sources.tables import read_table
@@ -136,3 +137,40 @@ def pooled_parameters(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Each sample's final ensemble mean in natural units, averaged over samples."""
     final, _ = run_calibration(spark, data_dir, out_dir=out_dir)
     return ops.pooled_parameters(final)
+
+
+# --- reference SQL of the prior draws, scoring and member errors -----------------
+
+PRIOR_ENSEMBLE_SQL = (
+    "WITH g AS (SELECT p.name, p.mean, p.sd, s.range AS sample_id, m.range AS member "
+    "FROM priors p, range(1, 101) s, range(1, 101) m), "
+    f"h AS (SELECT *, {q.keyed_uniform(SEED, 'sample_id', 'member', 'name', '1')} AS u1, "
+    f"{q.keyed_uniform(SEED, 'sample_id', 'member', 'name', '2')} AS u2, ln(1 + sd * sd / (mean * mean)) AS v FROM g), "
+    "d AS (SELECT *, ln(mean) - v / 2 + sqrt(v) * sqrt(-2 * ln(u1)) * cos(2 * pi() * u2) AS u FROM h) "
+    "SELECT CAST(sample_id AS INTEGER) AS sample_id, CAST(member AS INTEGER) AS member, name, u, exp(u) AS value FROM d"
+)
+_ROWS_SQL = (
+    f"picks AS ({REPEATED_SUBSAMPLE_SQL}), "
+    "one AS (SELECT DISTINCT ON (shard, simulation_id) * FROM run_shards), "
+    f"rows AS (SELECT picks.sample_id, one.shard, one.simulation_id, {q.clean_mode_inputs().replace('mode_', 'one.mode_').replace('AS one.mode_', 'AS mode_')}, "
+    f"{q.nn('one.velocity')} AS velocity, {q.nn('one.initial_temperature')} AS initial_temperature, "
+    f"{q.nn('one.initial_pressure')} AS initial_pressure, {q.nn('one.mode_1_act_frac_S_interp')} AS label, "
+    f"{q.mode_count().replace('mode_', 'one.mode_')} AS num_modes "
+    "FROM picks JOIN one USING (shard, simulation_id)), "
+    f"prior AS ({PRIOR_ENSEMBLE_SQL}), "
+    "wide AS (SELECT sample_id, member, "
+    + ", ".join(f"max(CASE WHEN name = '{n}' THEN value END) AS {n}" for n in ("f1", "f2", "g1", "g2", "p1", "p2"))
+    + " FROM prior GROUP BY sample_id, member), "
+    "base AS (SELECT rows.*, wide.member, wide.f1, wide.f2, wide.g1, wide.g2, wide.p1, wide.p2 FROM rows JOIN wide USING (sample_id))"
+)
+_PREDICTIONS_SQL = (
+    f"WITH {_ROWS_SQL}, {q.baseline_ctes('base', coef={n: n for n in ('f1', 'f2', 'g1', 'g2', 'p1', 'p2')})} "
+)
+ENSEMBLE_PREDICT_SQL = (
+    _PREDICTIONS_SQL + "SELECT CAST(sample_id AS INTEGER) AS sample_id, CAST(member AS INTEGER) AS member, shard, "
+    "simulation_id, frac_1 AS prediction, label FROM arg5"
+)
+MEMBER_ERRORS_SQL = (
+    _PREDICTIONS_SQL + "SELECT CAST(sample_id AS INTEGER) AS sample_id, CAST(member AS INTEGER) AS member, "
+    "avg(abs(frac_1 - label)) AS mae FROM arg5 GROUP BY sample_id, member"
+)

@@ -139,3 +139,9 @@ def baseline_ctes(source: str, peak: str | None = None, coef: dict[str, str] | N
 
 def clean_mode_inputs(max_modes: int = MAX_MODES) -> str:
     return ", ".join(f"{nn(f'mode_{i}_{k}')} AS mode_{i}_{k}" for i in range(1, max_modes + 1) for k in MODE_INPUTS)
+
+
+def keyed_uniform(seed: int, *exprs: str) -> str:
+    """The same draw as :func:`cumulus.operators.sampling.keyed_uniform`, in DuckDB."""
+    text = f"concat_ws(':', {int(seed)}, {', '.join(exprs)})"
+    return f"(((('0x' || substr(md5({text}), 1, 13))::BIGINT) + 0.5) / 4503599627370496.0)"
