@@ -24,7 +24,7 @@ def _pairs():
         for attr in dir(mod):
             if attr.endswith("_SQL") and isinstance(getattr(mod, attr), str):
                 fn = getattr(mod, attr[: -len("_SQL")].lower(), None)
-                if callable(fn):
+                if callable(fn) and getattr(fn, "__module__", None) == mod.__name__:
                     out.append((info.name, attr[: -len("_SQL")].lower()))
     return sorted(out)
 
