@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from cumulus.functions.columns import supersaturation
+from cumulus.session import ship_package
 
 VALUES = ("time", "RH", "T", "p", "vapor_mix_ratio", "water_mix_ratio")
 OUTPUT_SCHEMA = StructType(
@@ -113,6 +114,7 @@ def peak_monitor(
     marker is dropped once the watermark (``lateness`` behind the latest
     arrival) passes the run's latest arrival plus ``expire_after_ms``.
     """
+    ship_package(steps.sparkSession)
     watermarked = steps.withWatermark("received_at", lateness)
     prepared = watermarked.join(limits.select("run_id", "t_max"), "run_id").select(
         "run_id", "step", *VALUES, supersaturation().alias("S"), "t_max", "received_at"

@@ -60,8 +60,10 @@ def test_peak_monitor_matches_batch(spark, data_root_dir, tmp_path):
     steps = spark.read.parquet(f"{folder}/parcel_steps.parquet")
     designs = spark.read.parquet(f"{folder}/designs.parquet")
     src = str(tmp_path / "steps")
-    # Arrival out of step order: odd steps first, then even steps.
-    _split_files(spark, steps, src, [F.col("step") % 2 == 1, F.col("step") % 2 == 0])
+    # Files follow arrival time, as storage receives them; late rows arrive out of step order.
+    cuts = steps.selectExpr("percentile_approx(received_at, array(0.33, 0.66))").first()[0]
+    at = F.col("received_at")
+    _split_files(spark, steps, src, [at < F.lit(cuts[0]), (at >= F.lit(cuts[0])) & (at < F.lit(cuts[1])), at >= F.lit(cuts[1])])
     stream = spark.readStream.schema(steps.schema).option("maxFilesPerTrigger", 1).parquet(src)
     peaks = monitor.peak_monitor(stream, series.design_limits(designs))
     q = (
@@ -74,3 +76,34 @@ def test_peak_monitor_matches_batch(spark, data_root_dir, tmp_path):
     fired = stops.where(F.col("stop_step").isNotNull()).select("run_id")
     expected = series.run_peak_summary(steps, designs).join(fired, "run_id", "left_semi")
     assert _multiset(got) == _multiset(expected.select(*monitor.OUTPUT_SCHEMA.fieldNames()))
+
+
+def test_peak_monitor_resumes_after_restart(spark, data_root_dir, tmp_path):
+    folder = f"{data_root_dir}/odd"
+    steps = spark.read.parquet(f"{folder}/parcel_steps.parquet")
+    designs = spark.read.parquet(f"{folder}/designs.parquet")
+    src, more = str(tmp_path / "steps"), str(tmp_path / "later")
+    # The first run sees the earlier half of the arrivals, the restarted run the rest.
+    cut = steps.selectExpr("percentile_approx(received_at, 0.5)").first()[0]
+    _split_files(spark, steps, src, [F.col("received_at") < F.lit(cut)])
+    _split_files(spark, steps, more, [F.col("received_at") >= F.lit(cut)])
+
+    def run_once():
+        stream = spark.readStream.schema(steps.schema).parquet(src)
+        peaks = monitor.peak_monitor(stream, series.design_limits(designs))
+        q = (
+            peaks.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+            .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start()
+        )
+        q.awaitTermination()
+
+    run_once()
+    for name in os.listdir(more):
+        os.rename(os.path.join(more, name), os.path.join(src, f"z{name}"))
+    run_once()
+    got = spark.read.schema(monitor.OUTPUT_SCHEMA).parquet(str(tmp_path / "out"))
+    _, stops = series.stop_steps(steps, designs)
+    fired = stops.where(F.col("stop_step").isNotNull()).select("run_id")
+    expected = series.run_peak_summary(steps, designs).join(fired, "run_id", "left_semi")
+    assert got.count() == got.select("run_id").distinct().count()
+    assert _multiset(got) == _multiset(expected.select(*monitor.OUTPUT_SCHEMA.fieldNames()))
