@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.operators.series import STEP_COLUMNS
+from cumulus.operators.series import STEP_COLUMNS, distinct_steps, per_block
 
 OUTCOME_COLUMNS = ("run_id", "solver", "reached_z_max", "wall_time", "error")
 # Leading and trailing runs of straight quote characters; \A and \z anchor at the
@@ -16,13 +16,14 @@ QUOTE_RUNS = r"""\A["']+|["']+\z"""
 def attach_metadata(outcomes: DataFrame, steps: DataFrame) -> DataFrame:
     """One row per (run_id, step) of runs with an outcome; a run without steps keeps one row.
 
-    Steps meet the per-run outcome rows in an inner join (the small side can be
-    broadcast at run time); stepless runs are found from the per-run list of step
-    owners, so the large table is never the preserved side of an outer join.
+    Steps keep their (run_id, block) layout and meet the per-run outcome rows
+    through the block index, so a very long run is not gathered in one task;
+    stepless runs are found from the per-run list of step owners, so the large
+    table is never the preserved side of an outer join.
     """
     meta = outcomes.select(*OUTCOME_COLUMNS).dropDuplicates(["run_id"])
-    clean = steps.select(*STEP_COLUMNS).dropDuplicates(["run_id", "step"])
-    with_steps = meta.join(clean, "run_id")
+    clean = distinct_steps(steps)
+    with_steps = per_block(clean, meta).drop("_blk")
     owners = steps.select("run_id").distinct()
     stepless = meta.join(owners, "run_id", "left_anti")
     for c in STEP_COLUMNS[1:]:

@@ -195,7 +195,7 @@ def final_values(steps: DataFrame, value: Column | None = None) -> DataFrame:
 def height_profile(steps: DataFrame, designs: DataFrame) -> DataFrame:
     """Per step of a designed run: height = updraft speed x time, and S."""
     limits = design_limits(designs).select("run_id", "velocity")
-    clean = steps.select("run_id", "step", "time", "RH", "S_max").dropDuplicates(["run_id", "step"])
-    return clean.join(limits, "run_id").select(
+    clean = distinct_steps(steps)
+    return per_block(clean, limits).select(
         "run_id", "step", (F.col("velocity") * F.col("time")).alias("height"), supersaturation().alias("value")
     )
