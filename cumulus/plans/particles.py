@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cumulus.functions.columns import MODE_METRICS
 from cumulus.operators import particles as ops
