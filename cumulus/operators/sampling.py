@@ -147,10 +147,13 @@ def exact_rank(df: DataFrame, order_col: str, buckets: int = 1024, rel_error: fl
     they only need to be monotone, so the double precision of the edges does not
     affect exactness.
     """
+    n = _count(df)
+    # Enough buckets that none holds more than about a million rows.
+    buckets = max(buckets, -(-n // ROWS_PER_BUCKET))
     probs = [i / buckets for i in range(1, buckets)]
     edges = df.select(F.col(order_col).cast("double").alias("_x")).approxQuantile("_x", probs, rel_error)
     splits = [float("-inf"), *sorted(set(edges)), float("inf")]
     staged = df.withColumn("_x", F.col(order_col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_x", outputCol="_b").transform(staged)
     placed = exclusive_positions(bucketed, F.col("_b").cast("int"), [F.col(order_col)])
-    return placed.withColumnRenamed("_pos", "rank").withColumn("n", F.lit(_count(df)).cast("long")).drop("_x", "_b")
+    return placed.withColumnRenamed("_pos", "rank").withColumn("n", F.lit(n).cast("long")).drop("_x", "_b")
