@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulus.llm.blocks import anchors, byte_hashes, changes, covered, window_starts
+from cumulus.llm.blocks import anchors, byte_hashes, changes, covered, mixed, window_starts
 from cumulus.llm.buckets import Bucket, Passes, answer, pack, to_shards, unpack
 from cumulus.llm.suffixes import SHALLOW, blind_trie, bottom_up, common_prefix, shallow_groups
 from cumulus.session import ship_package
@@ -61,8 +61,9 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
         at = at[changes(at)]
         start, end = reach(b.offsets, at)
         around = rolling.stretch(start, end) + (at - start).astype(np.uint64)
-        order = np.argsort(hashes[at], kind="stable")
-        return to_shards(b.number, shards, hashes[at][order], around[order], at[order].astype(np.uint32))
+        spread = mixed(hashes[at])  # anchors have small hashes, which would crowd the first shards
+        order = np.argsort(spread, kind="stable")
+        return to_shards(b.number, shards, spread[order], around[order], at[order].astype(np.uint32))
 
     def settle(buckets, sent):
         hashes, around, at = (np.concatenate([x[i] for x in sent]) for i in range(3))

@@ -50,11 +50,11 @@ def remove_repeated_words(docs: DataFrame, key: str = "doc_id", text: str = "tex
         return starts, ends, offsets, rolling
 
     def anchored(rolling: Rolling, offsets: np.ndarray):
-        """Window starts, and the hash of the anchor of each."""
+        """Window starts, the anchor of each, and the phrases' hashes, scrambled again as anchors have small ones."""
         grams = rolling.windows(phrase)
         at = np.flatnonzero(window_starts(offsets, window))
         where = anchors(grams, window - phrase + 1)[at]
-        return at, where, grams
+        return at, where, mixed(grams)
 
     def sketch(b: Bucket) -> pa.Table:
         _, _, offsets, rolling = words_of(b)
