@@ -12,13 +12,14 @@ shuffle.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm.blocks import flat_bytes
@@ -28,6 +29,18 @@ _ROWS = "shard int, bucket int, payload binary"
 _TYPES = pa.schema([("shard", pa.int32()), ("bucket", pa.int32()), ("payload", pa.binary())])
 
 
+@contextlib.contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Inside, shuffle files go when the job that wrote them ends: for jobs whose results are written and read again."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @dataclass
 class Bucket:
     """One bucket's documents in a fixed order: by id, then text."""

@@ -8,8 +8,10 @@ remain are compared.
 
 Only groups of documents are wanted, so links that follow from others need no
 test.  In each block of sets that share a shingle one set is the hub; all others
-are compared with the hubs first.  What agrees with the same hub is connected,
-and only pairs that no hub connects are compared one by one.
+are compared with the hubs first.  Only pairs that no hub connects are compared
+one by one, and of these only pairs whose bit signatures allow the similarity: a
+shingle in one of two sets changes at most one bit, so differing bits are never
+more than differing shingles.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm.blocks import Rolling, changes, lower_ascii, mixed, word_hashes, word_spans
-from cumulus.llm.buckets import Bucket, Passes, answer, pack, to_shards, unpack
+from cumulus.llm.buckets import Bucket, Passes, answer, pack, shuffles_dropped, to_shards, unpack
 from cumulus.llm.components import components
 from cumulus.llm.repeated_words import NOT_SPACE
 from cumulus.session import ship_package, work_dir
@@ -31,9 +33,10 @@ from cumulus.sources.tables import read_table
 SHINGLE = 5
 PERCENT = 80
 HUB_ROUNDS = 2
+SIGNATURE_LONGS = 16
 
 _SETS = pa.schema(
-    [("id", pa.int64()), ("n", pa.int64()), ("whole", pa.int64()), ("prefix", pa.list_(pa.int64())), ("shared", pa.binary())]
+    [("id", pa.int64()), ("n", pa.int64()), ("whole", pa.int64()), ("prefix", pa.list_(pa.int64())), ("shared", pa.binary()), ("signature", pa.list_(pa.int64()))]
 )
 
 
@@ -50,15 +53,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     spark = docs.sparkSession
     ship_package(spark)
     path = f"{work_dir(spark, 'shingles')}/sets"
-    shingle_sets(docs, key, text, words, percent).write.parquet(path)
+    with shuffles_dropped(spark):
+        shingle_sets(docs, key, text, words, percent).write.parquet(path)
     sets = spark.read.parquet(path)
     same = sets.where("n > 0").groupBy("n", "whole").agg(F.min("id").alias("node"))
     chosen = sets.where("prefix is not null").join(same.select(F.col("node").alias("id"), "n", "whole"), ["id", "n", "whole"])
-    nodes = chosen.dropDuplicates(["id", "whole"]).select(F.col("id").alias("node"), "n", "prefix", "shared")
-    groups = components(links(nodes, percent))
+    chosen.dropDuplicates(["id", "whole"]).select(F.col("id").alias("node"), "n", "prefix", "shared", "signature").write.parquet(f"{path}-linked")
+    with shuffles_dropped(spark):
+        groups = linked_groups(spark.read.parquet(f"{path}-linked"), percent)
     # rows that share an id tie the sets of all their texts together
-    several = sets.where("n > 0").join(same, ["n", "whole"]).groupBy("id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b or a <> id")
-    tied = several.where("a <> b")
+    tied = sets.where("n > 0").join(same, ["n", "whole"]).groupBy("id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b")
     if not tied.isEmpty():
         groups = components(groups.selectExpr("node as a", "component as b").union(tied.select("a", "b")).union(tied.select("id", "a")))
     return (
@@ -70,7 +74,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
 def shingle_sets(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """Per document: n, a hash of the whole set, and for sets that may have links the repeated
-    shingles, all of them (``shared``) and those in the prefix."""
+    shingles, all of them (``shared``) and those in the prefix, and a bit signature of the whole set."""
     passes = Passes(docs, key, text)
     shards = passes.shards
     rough = ~np.uint64((1 << 24) - 1)
@@ -133,7 +137,8 @@ def shingle_sets(docs: DataFrame, key: str, text: str, words: int, percent: int)
             often = np.where(found[at] == hashes & rough, times[at], 0)
         whole = np.r_[np.uint64(0), np.cumsum(mixed(hashes + np.uint64(7)))]
         whole = (whole[offsets[1:]] - whole[offsets[:-1]]).view(np.int64)
-        prefixes, shared = [], []
+        prefixes, shared, signatures = [], [], []
+        bit = (mixed(hashes) % np.uint64(64 * SIGNATURE_LONGS)).astype(np.int64)
         for a, z in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
             own, counts = hashes[a:z], often[a:z]
             repeated = np.flatnonzero(counts)
@@ -143,53 +148,73 @@ def shingle_sets(docs: DataFrame, key: str, text: str, words: int, percent: int)
                 ranked = repeated[np.lexsort((own[repeated], counts[repeated]))]
                 prefixes.append(own[ranked[:room]].view(np.int64))
                 shared.append(own[repeated].tobytes())
+                bits = np.zeros(64 * SIGNATURE_LONGS, bool)
+                bits[bit[a:z]] = True
+                signatures.append(np.packbits(bits).view(np.int64))
             else:
                 prefixes.append(None)
                 shared.append(None)
-        return pa.table([pa.array(b.ids), pa.array(np.diff(offsets)), pa.array(whole), pa.array(prefixes, pa.list_(pa.int64())), pa.array(shared, pa.binary())], schema=_SETS)
+                signatures.append(None)
+        longs = pa.list_(pa.int64())
+        columns = [b.ids, np.diff(offsets), whole, pa.array(prefixes, longs), pa.array(shared, pa.binary()), pa.array(signatures, longs)]
+        return pa.table(columns, schema=_SETS)
 
-    schema = "id long, n long, whole long, prefix array<long>, shared binary"
+    schema = "id long, n long, whole long, prefix array<long>, shared binary, signature array<long>"
     return passes.finish(answer(passes.ask(count), frequency), sets, schema, _SETS)
 
 
-def links(nodes: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between sets (node, n, prefix, shared) that connect all that are similar enough."""
-    fits = f"100 * least(n, m) >= {percent} * greatest(n, m)"
-    sets = nodes.select("node", "n", "shared")
-    found = []
-    labelled = nodes.select("node", "n", "prefix")
-    for r in range(HUB_ROUNDS):
-        groups = nodes.groupBy("n", "prefix").agg(F.min("node").alias("group"))
-        members = nodes.join(groups, ["n", "prefix"]).select("group", "node")
-        blocks = groups.select("group", "n", F.explode("prefix").alias("token"))
-        hubs = blocks.groupBy("token").agg(F.min_by(F.struct(F.col("group").alias("hub"), F.col("n").alias("m")), F.xxhash64("group", F.lit(r))).alias("h")).select("token", "h.*")
-        pairs = blocks.join(hubs, "token").where(fits).select("hub", "group").distinct()
-        tested = verified(pairs.join(members, "group").where("node <> hub").selectExpr("hub as a", "node as b"), sets, percent).checkpoint()
-        found.append(tested)
-        label = tested.union(tested.selectExpr("a", "a")).groupBy("b").agg(F.min_by("a", F.xxhash64("a", F.lit(r))).alias(f"label{r}"))
-        labelled = labelled.join(label.withColumnRenamed("b", "node"), "node", "left").withColumn(f"label{r}", F.coalesce(f"label{r}", "node"))
-    labels = [f"label{r}" for r in range(HUB_ROUNDS)]
-    rest = labelled.groupBy("n", "prefix", *labels).agg(F.min("node").alias("group")).checkpoint()
-    members = labelled.join(rest, ["n", "prefix", *labels]).select("group", "node")
-    blocks = rest.select("group", "n", *labels, F.explode("prefix").alias("token"))
-    sizes = blocks.groupBy("token", "label0").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("token").agg(F.max_by("label0", F.struct("size", "label0")).alias("largest"), F.count("*").alias("labels")).where("labels > 1")
-    mixed_blocks = blocks.join(largest, "token")
-    other = mixed_blocks.select("token", F.col("group").alias("other"), F.col("n").alias("m"), *(F.col(x).alias(f"other_{x}") for x in labels))
-    unlike = " and ".join(f"{x} <> other_{x}" for x in labels)
-    pairs = (
-        mixed_blocks.where("label0 <> largest")
-        .join(other, "token")
-        .where(f"{unlike} and {fits} and (other_label0 = largest or group < other)")
-        .select("group", "other")
-        .distinct()
+def linked_groups(nodes: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of the sets (node, n, prefix, shared, signature), linked where they are similar enough."""
+    label = nodes.select("node", F.col("node").alias("component")).distinct()
+    for r in range(HUB_ROUNDS + 1):
+        alike = ["n", "prefix", "component", *(["signature"] if r == HUB_ROUNDS else [])]
+        known = nodes.drop("shared").join(label, "node")
+        groups = known.groupBy(alike).agg(F.min("node").alias("group")).checkpoint()
+        members = known.join(groups, alike).select("group", "node")
+        pairs = hub_pairs(groups, percent, r) if r < HUB_ROUNDS else all_pairs(groups, percent)
+        pairs = pairs.join(members, "group").join(members.selectExpr("group as other", "node as b"), "other").select(F.col("node").alias("a"), "b")
+        found = verified(pairs, nodes.select("node", "n", "shared"), percent)
+        joined = components(label.selectExpr("node as a", "component as b").union(found))
+        label = label.select("node").join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("component")).checkpoint()
+    return label
+
+
+def _blocks(groups: DataFrame) -> DataFrame:
+    """Groups by shared prefix shingle, with the component that has most of them there; without blocks of one component."""
+    blocks = groups.withColumn("token", F.explode("prefix")).drop("prefix")
+    sizes = blocks.groupBy("token", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("token").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("components"))
+    return blocks.join(largest.where("components > 1"), "token")
+
+
+def hub_pairs(groups: DataFrame, percent: int, seed: int) -> DataFrame:
+    """Pairs of each block's hub, a group of its largest component, with its groups of other components."""
+    blocks = _blocks(groups)
+    hub = F.min_by(F.struct(F.col("group").alias("other"), F.col("n").alias("m")), F.xxhash64("group", F.lit(seed)))
+    hubs = blocks.where("component = largest").groupBy("token").agg(hub.alias("hub")).select("token", "hub.*")
+    return blocks.where("component <> largest").join(hubs, "token").where(_fits(percent)).select("group", "other").distinct()
+
+
+def all_pairs(groups: DataFrame, percent: int) -> DataFrame:
+    """Every pair of groups that share a block and not a component, and whose signatures differ little enough."""
+    signatures = groups.select("group", *(F.col("signature")[i].alias(f"s{i}") for i in range(SIGNATURE_LONGS)))
+    blocks = _blocks(groups.drop("signature")).join(signatures, "group")
+    others = blocks.select(
+        "token",
+        F.col("group").alias("other"),
+        F.col("n").alias("m"),
+        F.col("component").alias("apart"),
+        *(F.col(f"s{i}").alias(f"o{i}") for i in range(SIGNATURE_LONGS)),
     )
-    expanded = pairs.join(members, "group").join(members.selectExpr("group as other", "node as b"), "other").select(F.col("node").alias("a"), "b")
-    found.append(verified(expanded, sets, percent))
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+    once = "component <> apart and (apart = largest or group < other)"
+    differ = " + ".join(f"bit_count(s{i} ^ o{i})" for i in range(SIGNATURE_LONGS))
+    near = f"({differ}) * {100 + percent} <= (n + m) * {100 - percent}"
+    joined = blocks.where("component <> largest").join(others, "token")
+    return joined.where(f"{once} and {_fits(percent)} and {near}").select("group", "other").distinct()
+
+
+def _fits(percent: int) -> str:
+    return f"100 * least(n, m) >= {percent} * greatest(n, m)"
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
