@@ -49,11 +49,9 @@ def supersaturation(s_max: str = "S_max", rh: str = "RH") -> Column:
 
 
 def mode_count(prefix: str = "mode_", max_modes: int = MAX_MODES, columns: Iterable[str] | None = None) -> Column:
-    """Number of leading modes i = 1, 2, ... whose mode_i_N is present (not null, not NaN)."""
-    present = [f"{prefix}{i}_N" for i in range(1, max_modes + 1)]
-    if columns is not None:
-        cols = set(columns)
-        present = [c for c in present if c in cols]
+    """Number of leading modes i = 1, 2, ... whose mode_i_N is present (not null, not NaN), of all in ``columns``."""
+    count = max_modes if columns is None else modes_in(columns, prefix)
+    present = [f"{prefix}{i}_N" for i in range(1, count + 1)]
     expr = F.lit(len(present))
     for i in range(len(present), 0, -1):
         expr = F.when(nan_to_null(present[i - 1]).isNull(), F.lit(i - 1)).otherwise(expr)

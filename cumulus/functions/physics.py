@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.functions.columns import MAX_MODES
+from cumulus.functions.columns import modes_in
 
 # Flatau, Walko and Cotton (1992) saturation vapour pressure over water:
 # e_s = 100 * sum(a_i * (T - 273.15)^i) Pa, coefficients a_0 ... a_8.
@@ -118,7 +118,7 @@ def with_baseline_activation(
     peak: str | None = None,
     s_out: str = "_arg_S",
     frac_prefix: str = "_arg_frac_",
-    max_modes: int = MAX_MODES,
+    max_modes: int | None = None,
 ) -> DataFrame:
     """Adds the closed-form peak supersaturation and each mode's activated fraction.
 
@@ -126,8 +126,10 @@ def with_baseline_activation(
     part when i <= ``num_modes``.  With ``peak`` set, the supersaturation is read
     from that column instead of the Abdul-Razzak and Ghan estimate.  Fractions of
     absent modes are null.  Intermediates are computed in successive projections
-    so the expression tree stays small.
+    so the expression tree stays small.  Without ``max_modes`` all modes that the
+    table has columns for are scored.
     """
+    max_modes = modes_in(df.columns) if max_modes is None else max_modes
     T, p, w = F.col(temperature), F.col(pressure), F.col(velocity)
     base_cols = df.columns
     es = saturation_vapor_pressure(T)

@@ -47,11 +47,12 @@ def to_unbounded(label: Column, kind: str = "fraction") -> Column:
 
 
 def from_unbounded(z: Column, kind: str = "fraction") -> Column:
-    """Inverse of :func:`to_unbounded`; fractions are clamped to [0, 1]."""
+    """Inverse of :func:`to_unbounded`; fractions are clamped to [0, 1], null and NaN give null."""
+    known = z.isNotNull() & ~F.isnan(z)
     if kind == "peak":
-        return F.exp(z)
+        return F.when(known, F.exp(z))
     back = (F.lit(1.0) / (F.lit(1.0) + F.exp(-z)) - F.lit(FRACTION_FLOOR)) / F.lit(FRACTION_SPAN)
-    return F.least(F.greatest(back, F.lit(0.0)), F.lit(1.0))
+    return F.when(known, F.least(F.greatest(back, F.lit(0.0)), F.lit(1.0)))
 
 
 def fit_scaling(train: DataFrame, col: str = "features") -> tuple[list[float], list[float]]:

@@ -23,6 +23,7 @@ from cumulus.ml.features import FromUnbounded, LogFeatures, log_features, to_unb
 LEARNING_RATES = tuple(0.05 * 20.0 ** (i / 5) for i in range(6))
 MAX_DEPTHS = (3, 6, 9, 12, 15)
 FOLDS = 5
+ROWS_PER_TASK = 50_000
 
 
 def fit_ready(rows: DataFrame, kind: str = "fraction") -> DataFrame:
@@ -72,8 +73,10 @@ def tune_grid(
     ready = fit_ready(train)
     prep = Pipeline(stages=preprocessing_stages()).fit(ready)
     fold = F.pmod(F.xxhash64(F.lit(seed), "shard", "simulation_id"), F.lit(folds)).cast("int")
-    # Every candidate and fold reads the scaled rows; keep them rather than recompute the split.
-    scaled = prep.transform(ready).withColumn("fold", fold).persist()
+    # Every candidate and fold reads the scaled rows at each tree level: keep what they need, in as
+    # few partitions as its size asks for, so that a level is a short job and candidates run side by side.
+    parts = -(-max(1, ready.count()) // ROWS_PER_TASK)
+    scaled = prep.transform(ready).select("scaled", "z", fold.alias("fold")).repartition(parts).persist()
     parallelism = parallelism or train.sparkSession.sparkContext.defaultParallelism
     gbt = boosted_trees(seed)
     grid = ParamGridBuilder().addGrid(gbt.maxDepth, list(MAX_DEPTHS)).addGrid(gbt.stepSize, list(LEARNING_RATES)).build()

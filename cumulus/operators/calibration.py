@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from cumulus.functions import physics as ph
+from cumulus.functions.columns import MAX_MODES
 from cumulus.functions.physics import COEFFICIENT_NAMES, with_baseline_activation
 from cumulus.operators.sampling import keyed_uniform
 from cumulus.session import ship_package
@@ -209,7 +210,7 @@ def baseline_mode_one(rows: pd.DataFrame, coef: dict[str, np.ndarray]) -> np.nda
         f1, f2, g1, g2, p1, p2 = (coef[n][None, :] for n in COEFFICIENT_NAMES)
         total = np.zeros((len(rows), f1.shape[1]))
         first = None
-        for i in range(1, ph.MAX_MODES + 1):
+        for i in range(1, MAX_MODES + 1):
             n_i = rows[f"mode_{i}_N"].to_numpy(float)[:, None]
             mean_i = rows[f"mode_{i}_mean"].to_numpy(float)[:, None]
             sd_i = rows[f"mode_{i}_stdev"].to_numpy(float)[:, None]
@@ -231,7 +232,7 @@ def baseline_mode_one(rows: pd.DataFrame, coef: dict[str, np.ndarray]) -> np.nda
         return np.where(np.isnan(s_peak) & (kappa_1 != 0), np.nan, frac)
 
 
-ROW_COLUMNS = ["sample_id", "num_modes", *mode_input_columns(ph.MAX_MODES), *AMBIENT_INPUTS, "label"]
+ROW_COLUMNS = ["sample_id", "num_modes", *mode_input_columns(MAX_MODES), *AMBIENT_INPUTS, "label"]
 
 
 def _round_group(names: Sequence[str]):

@@ -67,13 +67,13 @@ def _brackets(src_axis: DataFrame, target_axis: DataFrame, by: Sequence[str], co
     below the smallest or above the largest source value; x equal to a source
     value takes it exactly (weight 0 on hi).
     """
-    merged = src_axis.select(*by, F.col(coord).alias("_x"), F.lit(0).alias("_tgt"), F.col(coord).alias("_s")).unionByName(
-        target_axis.select(*by, F.col(coord).alias("_x"), F.lit(1).alias("_tgt"), F.lit(None).cast("double").alias("_s"))
-    )
-    order = Window.partitionBy(*by).orderBy("_x", "_tgt")
-    lo = F.last("_s", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    hi = F.first("_s", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
-    scanned = merged.select(*by, "_x", "_tgt", lo.alias("lo"), hi.alias("hi")).where(F.col("_tgt") == 1)
+    following = F.lead(coord).over(Window.partitionBy(*by).orderBy(coord))
+    span = F.struct(F.col(coord).alias("lo"), following.alias("hi"))
+    source = src_axis.select(*by, F.col(coord).alias("_x"), F.lit(0).alias("_tgt"), span.alias("_s"))
+    merged = source.unionByName(target_axis.select(*by, F.col(coord).alias("_x"), F.lit(1).alias("_tgt")), allowMissingColumns=True)
+    order = Window.partitionBy(*by).orderBy("_x", "_tgt").rowsBetween(Window.unboundedPreceding, 0)
+    scanned = merged.select(*by, "_x", "_tgt", F.last("_s", ignorenulls=True).over(order).alias("_s"))
+    scanned = scanned.where(F.col("_tgt") == 1).select(*by, "_x", "_s.lo", "_s.hi")
     x, lo_c, hi_c = F.col("_x"), F.col("lo"), F.col("hi")
     inside = lo_c.isNotNull() & (hi_c.isNotNull() | (x == lo_c))
     weight = F.when(hi_c.isNull(), F.lit(0.0)).otherwise((x - lo_c) / (hi_c - lo_c))

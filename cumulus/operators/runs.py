@@ -73,11 +73,14 @@ def training_table(
 
 
 def union_runs(*tables: DataFrame, num_modes: int = MAX_MODES) -> DataFrame:
-    """Concatenates run tables by column name, padding absent mode columns with nulls."""
+    """Concatenates run tables by column name, padding absent mode columns with nulls.
+
+    The result has columns for ``num_modes`` modes, or more where a table has more.
+    """
     out = tables[0]
     for t in tables[1:]:
         out = out.unionByName(t, allowMissingColumns=True)
-    wanted = run_columns(num_modes, shard="shard" in out.columns, written_at="written_at" in out.columns)
+    wanted = run_columns(max(num_modes, modes_in(out.columns)), shard="shard" in out.columns, written_at="written_at" in out.columns)
     return out.select(*[F.col(c) if c in out.columns else F.lit(None).cast("double").alias(c) for c in wanted])
 
 

@@ -83,26 +83,32 @@ def _expand_copies(df: DataFrame, count: str, first_k: str, flag: str) -> DataFr
 def exact_split(df: DataFrame, fraction: float = 0.8, seed: int = 42, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Adds ``subset``: exactly floor(n * fraction) rows are 'train', the rest 'test'.
 
-    Identical rows are interchangeable, so they are first collapsed with a count
-    (combined map-side), ordered by a seeded hash of their content, and the split
-    point is found from exact global positions.  The choice depends only on the
-    data and the seed.
+    Rows are ordered by a seeded hash of their content.  Counts per hash bucket
+    tell which bucket holds the split point; rows of all other buckets are decided
+    where they are, without a shuffle.  In that bucket identical rows, which are
+    interchangeable, are collapsed with a count and ranked.  The choice depends
+    only on the data and the seed.
     """
     cols = df.columns
     n = _count(df)
-    # Enough buckets that none holds more than about a million rows.
-    buckets = max(buckets, -(-n // ROWS_PER_BUCKET))
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    u = seeded_uniform(seed, *cols)
-    tie = F.xxhash64(F.lit(int(seed) + 1), *[F.col(c) for c in cols])
-    keyed = groups.withColumn("_u", u).withColumn("_tie", tie)
-    bucket = F.floor(F.col("_u") * F.lit(buckets)).cast("int")
-    placed = exclusive_positions(keyed, bucket, [F.col("_u"), F.col("_tie")], F.col("_c"))
     take = int(n * fraction)
-    counted = placed.withColumn("_k", F.greatest(F.lit(0), F.least(F.col("_c"), F.lit(take) - F.col("_pos"))))
-    counted = counted.drop("_u", "_tie", "_pos")
+    # Enough buckets that none holds more than about a million different rows.
+    buckets = max(buckets, -(-n // ROWS_PER_BUCKET))
+    bucket = F.floor(seeded_uniform(seed, *cols) * F.lit(buckets)).cast("int")
+    counts = df.groupBy(bucket.alias("_bkt")).agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.orderBy("_bkt"))
+    edge = counts.select("_bkt", "_n", upto.alias("_upto")).where(F.col("_upto") > take).orderBy("_bkt").first()
+    if edge is None:
+        return df.withColumn("subset", F.lit("train"))
+    decided = df.withColumn("_bkt", bucket).where(F.col("_bkt") != edge["_bkt"])
+    decided = decided.select(*cols, F.when(F.col("_bkt") < edge["_bkt"], "train").otherwise("test").alias("subset"))
+    groups = df.where(bucket == edge["_bkt"]).groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    order = Window.partitionBy(F.lit(0)).orderBy(seeded_uniform(seed, *cols), F.xxhash64(F.lit(int(seed) + 1), *cols))
+    before = F.coalesce(F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    left = F.lit(take - (edge["_upto"] - edge["_n"])) - before
+    counted = groups.withColumn("_k", F.greatest(F.lit(0), F.least(F.col("_c"), left)))
     expanded = _expand_copies(counted, "_c", "_k", "_train")
-    return expanded.select(*cols, F.when(F.col("_train"), F.lit("train")).otherwise(F.lit("test")).alias("subset"))
+    return decided.unionByName(expanded.select(*cols, F.when(F.col("_train"), "train").otherwise("test").alias("subset")))
 
 
 def repeated_subsample(

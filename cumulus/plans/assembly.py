@@ -11,20 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.functions.columns import MAX_MODES
+from cumulus.functions.columns import MAX_MODES, modes_in
 from cumulus.operators import runs as ops
 from cumulus.operators.sampling import exact_split as split_rows
 from cumulus.operators.sampling import repeated_subsample as subsample
 from cumulus.plans import sqltext as q
 from cumulus.session import work_dir
 from cumulus.sources.runs import append_runs as append_batches
-from cumulus.sources.runs import read_written_runs, run_schema, write_runs as write_table
+from cumulus.sources.runs import read_written_runs, run_columns, run_schema, write_runs as write_table
 from cumulus.sources.tables import read_table
 
 RUN_COLUMNS = run_schema(MAX_MODES).fieldNames()
 _COLS = ", ".join(RUN_COLUMNS)
 
 
+def stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored run rows with the run layout's columns, for as many modes as the table has."""
+    runs = read_table(spark, data_dir, "run_shards")
+    return runs.select(*run_columns(modes_in(runs.columns)))
+
+
 def _offsets_sql(order: str) -> str:
     return (
         "offs AS (SELECT shard, coalesce(sum(mx + 1) OVER (ORDER BY "
@@ -54,7 +60,7 @@ def merge_run_shards(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The per-shard offsets come from a one-row-per-shard summary; every input row
     is kept and only its id is shifted.
     """
-    runs = read_table(spark, data_dir, "run_shards").select(*RUN_COLUMNS)
+    runs = stored_runs(spark, data_dir)
     target = f"{out_dir or work_dir(spark, 'merged-runs')}/runs"
     ops.merge_shards(runs).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
@@ -65,7 +71,7 @@ def merge_run_shards(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def exact_split(spark: SparkSession, data_dir: str, fraction: float = 0.8, seed: int = 42) -> DataFrame:
     """Every stored row with its subset: exactly floor(n * fraction) rows are 'train'."""
-    runs = read_table(spark, data_dir, "run_shards").select(*RUN_COLUMNS)
+    runs = stored_runs(spark, data_dir)
     return split_rows(runs, fraction, seed).select("shard", "simulation_id", "subset")
 
 
@@ -76,19 +82,22 @@ def split_runs_train_test(
 
     The split comes before any validity filter, so invalid rows are split too.
     """
-    runs = read_table(spark, data_dir, "run_shards").select(*RUN_COLUMNS)
+    runs = stored_runs(spark, data_dir)
     split = split_rows(ops.merge_shards(runs), fraction, seed)
     target = out_dir or work_dir(spark, "train-test")
     split.write.mode("overwrite").partitionBy("subset").parquet(f"{target}/split")
     stored = spark.read.parquet(f"{target}/split")
-    return stored.select(*RUN_COLUMNS, "subset")
+    return stored.select(*runs.columns, "subset")
 
 
 def split_parts(spark: SparkSession, data_dir: str, fraction: float = 0.8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """(train, test) rows of the merged table, without writing them."""
-    runs = read_table(spark, data_dir, "run_shards").select(*RUN_COLUMNS)
+    """(train, test) rows of the merged table, split and written once for all that reads them."""
+    runs = stored_runs(spark, data_dir)
     split = split_rows(ops.merge_shards(runs), fraction, seed)
-    return split.where(F.col("subset") == "train"), split.where(F.col("subset") == "test")
+    target = f"{work_dir(spark, 'split')}/runs"
+    split.write.partitionBy("subset").parquet(target)
+    stored = spark.read.parquet(target)
+    return tuple(stored.where(F.col("subset") == s).select(*runs.columns) for s in ("train", "test"))
 
 
 # --- write_runs -------------------------------------------------------------
@@ -98,7 +107,7 @@ WRITE_RUNS_SQL = f"SELECT {_COLS} FROM run_shards"
 
 def write_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The run table written as headered text and as Parquet, replacing the targets; the text copy read back."""
-    runs = read_table(spark, data_dir, "run_shards").select(*RUN_COLUMNS)
+    runs = stored_runs(spark, data_dir)
     target = out_dir or work_dir(spark, "written-runs")
     write_table(runs, f"{target}/csv", fmt="csv")
     write_table(runs, f"{target}/parquet", fmt="parquet")
@@ -118,7 +127,7 @@ def append_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Only the shard list (one row per shard) reaches the driver; each batch is
     one filtered scan and one append.
     """
-    runs = read_table(spark, data_dir, "run_shards").select(*RUN_COLUMNS)
+    runs = stored_runs(spark, data_dir)
     order = runs.groupBy("shard").agg(F.min("written_at").alias("wa")).orderBy("wa", "shard").collect()
     target = f"{out_dir or work_dir(spark, 'appended-runs')}/runs"
     batches = (runs.where(F.col("shard") == F.lit(r["shard"])) for r in order)

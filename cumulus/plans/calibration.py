@@ -20,7 +20,7 @@ from cumulus.plans import sqltext as q
 from cumulus.plans.assembly import REPEATED_SUBSAMPLE_SQL, calibration_pool
 from cumulus.session import work_dir
 from cumulus.sources.runs import AMBIENT_INPUTS, mode_input_columns
-from cumulus.sources.tables import read_table
+from cumulus.sources.tables import read_table, table_path
 
 SAMPLES = 100
 MEMBERS = 100
@@ -69,6 +69,13 @@ def kalman_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.kalman_update(ensemble, predictions)
 
 
+def _version(spark: SparkSession, data_dir: str) -> int:
+    """A number that changes when a file of the tables read here does: names, sizes and times, not contents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    paths = [table_path(data_dir, name) for name in ("run_shards", "priors")]
+    return files.load(paths).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def run_calibration(
     spark: SparkSession,
     data_dir: str,
@@ -85,7 +92,7 @@ def run_calibration(
     over all samples at once, in which each sample's task scores and updates
     its own ensemble.
     """
-    key = (spark.sparkContext.applicationId, data_dir, samples, members, iterations, k, seed)
+    key = (spark.sparkContext.applicationId, data_dir, _version(spark, data_dir), samples, members, iterations, k, seed)
     cols = ops.ENSEMBLE_SCHEMA.fieldNames()
     if out_dir is None and key in _DONE:
         root = _DONE[key]

@@ -10,20 +10,24 @@ count every table scale holds.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StandardScalerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.functions.columns import MAX_MODES, MODE_INPUTS
+from cumulus.functions.columns import MAX_MODES, MODE_INPUTS, modes_in, nan_to_null, nulls_for_nans
+from cumulus.functions.physics import with_baseline_activation
 from cumulus.ml import trees
 from cumulus.ml.features import apply_scaling, fit_scaling, from_unbounded, log_features, to_unbounded
 from cumulus.operators import runs as run_ops
 from cumulus.operators import scoring
 from cumulus.plans import sqltext as q
-from cumulus.plans.assembly import RUN_COLUMNS, split_parts
+from cumulus.plans.assembly import split_parts
 from cumulus.plans.runs import LOAD_TRAINING_TABLE_SQL
 from cumulus.session import work_dir
+from cumulus.sources.runs import AMBIENT_INPUTS, mode_input_columns
 from cumulus.sources.tables import read_table
 
 DEFAULT_MODES = 1
@@ -36,37 +40,32 @@ def split_training_rows(
     """(train, test) training-table rows of one mode count with a label, from the seeded 80/20 split."""
     parts = []
     for part in split_parts(spark, data_dir, 0.8, seed):
-        table = run_ops.training_table(part.select(*RUN_COLUMNS))
+        table = run_ops.training_table(part)
         parts.append(table.where((F.col("num_modes") == num_modes) & F.col("label").isNotNull()))
     return parts[0], parts[1]
 
 
 def split_run_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """(train, test) wide run rows of the seeded 80/20 split."""
-    train, test = split_parts(spark, data_dir, 0.8, seed)
-    return train.select(*RUN_COLUMNS), test.select(*RUN_COLUMNS)
+    return split_parts(spark, data_dir, 0.8, seed)
 
 
 # --- preprocess_features ----------------------------------------------------
 
 
-def with_baseline_features(runs: DataFrame, table: DataFrame) -> DataFrame:
-    """Appends each mode's baseline fraction, in mode order, to the features of training rows."""
-    fracs = scoring.score_baseline(runs).groupBy("shard", "simulation_id").agg(
-        F.sort_array(F.collect_list(F.struct("mode", "fraction"))).alias("_f")
-    )
-    joined = table.join(fracs.dropDuplicates(["shard", "simulation_id"]), ["shard", "simulation_id"], "left")
-    return joined.withColumn("features", F.concat("features", F.coalesce(F.col("_f.fraction"), F.array()))).drop("_f")
-
-
 def preprocess_features(spark: SparkSession, data_dir: str, with_baseline: bool = False) -> DataFrame:
-    """Model features of every training-table row: logs of number, radius and updraft."""
+    """Model features of every training-table row: logs of number, radius and updraft.
+
+    With ``with_baseline`` the baseline's fraction of each mode follows, in mode order.
+    """
     runs = read_table(spark, data_dir, "run_shards")
-    table = run_ops.training_table(runs)
-    if with_baseline:
-        table = with_baseline_features(runs, table.withColumn("features", log_features(F.col("features"))))
-        return table.select("shard", "simulation_id", "features")
-    return table.select("shard", "simulation_id", log_features(F.col("features")).alias("features"))
+    features = log_features(F.col("features"))
+    if not with_baseline:
+        return run_ops.training_table(runs).select("shard", "simulation_id", features.alias("features"))
+    rows = run_ops.with_mode_count(run_ops.valid_runs(runs))
+    rows = rows.withColumn("features", run_ops.feature_vector(rows.columns))
+    scored = with_baseline_activation(nulls_for_nans(rows))
+    return scored.select("shard", "simulation_id", F.concat(features, scoring.mode_fractions(scored.columns)).alias("features"))
 
 
 _LOG_POS = "((i < len(features) - 3 AND (i % 4 = 0 OR i % 4 = 1)) OR i = len(features) - 3)"
@@ -157,29 +156,35 @@ def save_model(spark: SparkSession, data_dir: str, seed: int = SEED, out_dir: st
 # --- predict / accuracy_report / compare_profiles ------------------------------
 
 
-def predict_rows(runs: DataFrame, model: PipelineModel | None = None, via_peak: bool = False) -> DataFrame:
-    """Predictions for the training-table rows of ``runs`` (wide run rows).
+def modes_of(model: PipelineModel) -> int:
+    """The mode count of the rows that a fitted tree pipeline was trained on."""
+    scaler = next(stage for stage in model.stages if isinstance(stage, StandardScalerModel))
+    return (len(scaler.mean) - len(AMBIENT_INPUTS)) // len(MODE_INPUTS)
+
+
+def predict_rows(
+    runs: DataFrame, model: PipelineModel | None = None, via_peak: bool = False, keep: Sequence[str] = ("shard", "simulation_id")
+) -> DataFrame:
+    """A prediction for every valid row of ``runs`` (wide run rows), beside the columns ``keep``.
 
     Without a model the prediction is the baseline's mode-1 fraction.  With
     ``via_peak`` the model predicts the peak supersaturation, which the baseline
-    turns into a mode-1 fraction.  The label is never read.
+    turns into a mode-1 fraction.  Rows of another mode count than the model's get
+    null.  The label is never read.
     """
-    keep = ["shard", "simulation_id"]
     if model is None:
-        return scoring.mode_one_prediction(runs, label=None).select(*keep, "prediction")
-    table = run_ops.training_table(runs)
-    predicted = model.transform(table.select(F.monotonically_increasing_id().alias("_row"), *keep, "features", "num_modes"))
+        return scoring.mode_one_prediction(runs, label=None, keep=keep).select(*keep, "prediction")
+    modes = modes_of(model)
+    rows = run_ops.with_mode_count(run_ops.valid_runs(runs))
+    own = F.col("num_modes") == modes
+    # The pipeline needs vectors of one length, also in rows that it can't score.
+    blank = F.array_repeat(F.lit(float("nan")), modes * len(MODE_INPUTS) + len(AMBIENT_INPUTS))
+    features = F.when(own, run_ops.feature_vector(rows.columns)).otherwise(blank)
+    predicted = model.transform(rows.withColumn("features", features)).withColumn("_value", F.when(own, F.col("prediction")))
     if not via_peak:
-        return predicted.select(*keep, "prediction")
-    # Each predicted peak is paired back with its own run row by a row id, not by key,
-    # so repeated rows keep their own predictions.
-    wide = run_ops.with_mode_count(run_ops.valid_runs(runs)).select(
-        *keep, *[f"mode_{i}_{k}" for i in range(1, MAX_MODES + 1) for k in MODE_INPUTS],
-        "velocity", "initial_temperature", "initial_pressure",
-    )
-    peaks = predicted.select(*keep, F.col("prediction").alias("_peak")).dropDuplicates(keep)
-    joined = wide.join(peaks, keep).withColumn("S_max", F.col("_peak"))
-    return scoring.mode_one_prediction(joined, via_peak="S_max", label=None).select(*keep, "prediction")
+        return predicted.select(*keep, F.col("_value").alias("prediction"))
+    scored = with_baseline_activation(nulls_for_nans(predicted.select(*rows.columns, "_value")), peak="_value")
+    return scored.select(*keep, F.col("_arg_frac_1").alias("prediction"))
 
 
 PREDICT_SQL = (
@@ -212,20 +217,21 @@ def accuracy_report(
     at the stored peak, not the stored fraction.
     """
     _, test = split_run_rows(spark, data_dir, seed)
-    keep = ["shard", "simulation_id"]
-    start = time.perf_counter()
-    predicted = predict_rows(test, model, via_peak)
-    predicted.write.format("noop").mode("overwrite").save()
-    seconds = time.perf_counter() - start
+    target = out_dir or work_dir(spark, "accuracy")
     if via_peak:
-        truth = scoring.mode_one_prediction(test, via_peak="S_max", label=None).select(*keep, F.col("prediction").alias("truth"))
+        rows = scoring.mode_one_prediction(test, via_peak="S_max", label=None, keep=test.columns)
+        rows = rows.withColumnRenamed("prediction", "truth").drop("num_modes")
     else:
-        truth = run_ops.training_table(test).select(*keep, F.col("label").alias("truth"))
-    # Repeated rows are copies with equal predictions, so one prediction per key serves them all.
-    pairs = truth.where(F.col("truth").isNotNull()).join(predicted.dropDuplicates(keep), keep)
+        rows = test.withColumn("truth", nan_to_null(run_ops.DEFAULT_LABEL))
+    # Written first, so that the timing covers scoring alone.
+    rows.where(F.col("truth").isNotNull()).write.mode("overwrite").parquet(f"{target}/rows")
+    pairs = predict_rows(spark.read.parquet(f"{target}/rows"), model, via_peak, ["shard", "simulation_id", "truth"])
+    start = time.perf_counter()
+    pairs.write.format("noop").mode("overwrite").save()
+    seconds = time.perf_counter() - start
     summary = scoring.rmse(pairs, truth="truth").withColumn("seconds_per_row", F.lit(seconds) / F.col("rows"))
-    summary.write.mode("overwrite").parquet(f"{out_dir or work_dir(spark, 'accuracy')}/summary")
-    return pairs.select(*keep, "truth", "prediction")
+    summary.write.mode("overwrite").parquet(f"{target}/summary")
+    return pairs
 
 
 def compare_profiles(
@@ -237,9 +243,7 @@ def compare_profiles(
         "profile", "axis", F.concat("profile", F.lit(".csv")).alias("shard")
     )
     rows = run_ops.valid_runs(runs).join(F.broadcast(sweeps), "shard")
-    inputs = [f"mode_{i}_{k}" for i in range(1, MAX_MODES + 1) for k in MODE_INPUTS] + [
-        "velocity", "initial_temperature", "initial_pressure",
-    ]
+    inputs = [*mode_input_columns(modes_in(runs.columns)), *AMBIENT_INPUTS]
     x = F.lit(None).cast("double")
     for c in inputs:
         x = F.when(F.col("axis") == c, F.col(c)).otherwise(x)
@@ -251,9 +255,8 @@ def compare_profiles(
         base.select(*keep, F.lit("baseline").alias("series"), F.col("prediction").alias("value")),
     ]
     for label, model, via_peak in models or []:
-        pred = predict_rows(rows.select(*runs.columns), model, via_peak).dropDuplicates(["shard", "simulation_id"])
-        joined = rows.select(*keep, "shard").join(pred, ["shard", "simulation_id"])
-        series.append(joined.select(*keep, F.lit(label).alias("series"), F.col("prediction").alias("value")))
+        predicted = predict_rows(rows, model, via_peak, keep)
+        series.append(predicted.select(*keep, F.lit(label).alias("series"), F.col("prediction").alias("value")))
     out = series[0]
     for s in series[1:]:
         out = out.unionByName(s)

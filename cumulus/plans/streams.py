@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulus.functions.columns import MAX_MODES
+from cumulus.functions.columns import modes_in
 from cumulus.operators.series import design_limits
 from cumulus.plans.assembly import APPEND_RUNS_SQL
 from cumulus.plans.steps import _TRUNCATE_CTES
@@ -19,8 +19,6 @@ from cumulus.sources.runs import run_schema
 from cumulus.sources.tables import read_table, read_table_stream
 from cumulus.streaming import ingest, monitor
 
-RUN_SCHEMA = run_schema(MAX_MODES)
-
 # The stream's final table equals the shards appended in (written_at, shard) order.
 INGEST_STREAM_SQL = APPEND_RUNS_SQL
 
@@ -28,10 +26,11 @@ INGEST_STREAM_SQL = APPEND_RUNS_SQL
 def ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run shards ingested as a stream with simulation ids continuing across micro-batches."""
     root = out_dir or work_dir(spark, "ingest")
-    stream = read_table_stream(spark, data_dir, "run_shards", RUN_SCHEMA)
+    schema = run_schema(modes_in(read_table(spark, data_dir, "run_shards").columns))
+    stream = read_table_stream(spark, data_dir, "run_shards", schema)
     query = ingest.ingest_stream(spark, stream, f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
-    return ingest.read_ingested(spark, f"{root}/table", RUN_SCHEMA)
+    return ingest.read_ingested(spark, f"{root}/table", schema)
 
 
 PEAK_MONITOR_SQL = (

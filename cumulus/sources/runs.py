@@ -91,9 +91,15 @@ def _csv_options() -> dict[str, str]:
         "negativeInf": "-Inf",
         "escape": '"',
         "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
     }
 
 
+# Read as null besides an empty cell.  A cell cannot hold it, so a quoted empty string stays one.
+_NO_TEXT = "\0"
+
+
 def read_runs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan a run table under an explicit schema built from its header.
 
@@ -105,10 +111,10 @@ def read_runs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
         schema = layout_of(spark.read.parquet(path).columns)
         df = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
-        header = spark.read.options(**_csv_options()).csv(path).columns
+        header = spark.read.options(**_csv_options(), nullValue=_NO_TEXT).csv(path).columns
         schema = layout_of(header)
         df = (
-            spark.read.options(**_csv_options())
+            spark.read.options(**_csv_options(), nullValue=_NO_TEXT)
             .option("enforceSchema", "false")
             .schema(schema)
             .csv(path)
@@ -165,7 +171,7 @@ def write_runs(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrit
 def read_written_runs(spark: SparkSession, path: str, schema: StructType, fmt: str = "csv") -> DataFrame:
     """Read back a table written by :func:`write_runs` under the schema it was written with."""
     if fmt == "csv":
-        return spark.read.options(**_csv_options()).schema(schema).csv(path)
+        return spark.read.options(**_csv_options(), nullValue=_NO_TEXT).schema(schema).csv(path)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -8,9 +8,8 @@ is contiguous, so the buffer only holds steps waiting for a missing one.  When
 a consumed step stops the run (time past the limit, checked first, or a
 positive peak first reached ``patience`` steps earlier) the best row is
 emitted and the state becomes a small "done" marker that ignores later steps.
-The marker expires on event time: once the watermark on ``received_at`` passes
-the run's latest arrival plus ``expire_after_ms``.  The watermark delay must
-exceed the lateness of real arrivals, since rows behind it are dropped.
+No row is too late: there is no watermark, so files may come in any order.  For
+the same reason the markers stay, a few bytes per run.
 """
 
 from __future__ import annotations
@@ -44,20 +43,13 @@ def _num(v):
     return None if v is None or (isinstance(v, float) and v != v) else float(v)
 
 
-def _stop_rows(patience: int | None, expire_after_ms: int):
-    # received_at arrives as a pandas timestamp; state keeps milliseconds.
+def _stop_rows(patience: int | None):
     def step_run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         run_id = int(key[0])
-        if state.hasTimedOut:
-            state.remove()
-            return
         doc = json.loads(state.get[0]) if state.exists else {"next": 0, "buf": {}, "peak": None, "first": None, "best": None}
         if doc.get("done"):
             return
-        latest = doc.get("latest", 0)
         for pdf in batches:
-            if len(pdf):
-                latest = max(latest, int(pd.to_datetime(pdf["received_at"], utc=True).max().value // 1_000_000))
             for row in pdf.itertuples(index=False):
                 k = int(row.step)
                 if k >= doc["next"] and str(k) not in doc["buf"]:
@@ -89,10 +81,8 @@ def _stop_rows(patience: int | None, expire_after_ms: int):
                     "reached_z_max": bool(by_time),
                 }
                 break
-        doc["latest"] = latest
         if emitted is not None:
             state.update((json.dumps({"done": True}),))
-            state.setTimeoutTimestamp(max(latest, state.getCurrentWatermarkMs()) + expire_after_ms)
             yield pd.DataFrame([emitted], columns=OUTPUT_SCHEMA.fieldNames())
         else:
             state.update((json.dumps(doc),))
@@ -104,25 +94,20 @@ def peak_monitor(
     steps: DataFrame,
     limits: DataFrame,
     patience: int | None = 5,
-    lateness: str = "1 day",
-    expire_after_ms: int = 86_400_000,
 ) -> DataFrame:
     """Streaming peak rows: one per run whose stop rule fires, emitted once.
 
     ``steps`` is a (streaming) step table; ``limits`` a static table of
-    (run_id, t_max).  Runs without a limit row are left out.  A run's "done"
-    marker is dropped once the watermark (``lateness`` behind the latest
-    arrival) passes the run's latest arrival plus ``expire_after_ms``.
+    (run_id, t_max).  Runs without a limit row are left out.
     """
     ship_package(steps.sparkSession)
-    watermarked = steps.withWatermark("received_at", lateness)
-    prepared = watermarked.join(limits.select("run_id", "t_max"), "run_id").select(
-        "run_id", "step", *VALUES, supersaturation().alias("S"), "t_max", "received_at"
+    prepared = steps.join(limits.select("run_id", "t_max"), "run_id").select(
+        "run_id", "step", *VALUES, supersaturation().alias("S"), "t_max"
     )
     return prepared.groupBy("run_id").applyInPandasWithState(
-        _stop_rows(patience, expire_after_ms),
+        _stop_rows(patience),
         outputStructType=OUTPUT_SCHEMA,
         stateStructType=STATE_SCHEMA,
         outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )

@@ -4,10 +4,24 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 from collections import Counter
 
+import duckdb
 import pandas as pd
 
+TABLES = ("designs", "parcel_steps", "particles", "run_outcomes", "run_shards", "grid_cells", "priors", "sweeps")
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
 
 def _norm(v, digits: int):
     if v is None:

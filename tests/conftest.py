@@ -1,18 +1,14 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB view set."""
+"""Shared fixtures: one local Spark session and the test tables."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from cumulus.session import local_session
 
-TABLES = ("designs", "parcel_steps", "particles", "run_outcomes", "run_shards", "grid_cells", "priors", "sweeps")
-
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -46,13 +42,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -13,8 +13,7 @@ import pkgutil
 import pytest
 
 import cumulus.plans
-from compare import assert_same
-from conftest import duck
+from compare import assert_same, duck
 
 
 def _pairs():

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cumulus.operators import runs as run_ops
@@ -55,15 +57,34 @@ def test_ingest_survives_restart_and_replay(spark, data_root_dir, tmp_path):
     assert _multiset(got) == _multiset(batch.select(*schema.fieldNames()))
 
 
-def test_peak_monitor_matches_batch(spark, data_root_dir, tmp_path):
+def test_shard_split_over_batches_keeps_its_offset(spark, tmp_path):
+    schema = "shard string, simulation_id long, written_at timestamp"
+    when = datetime.datetime(2026, 2, 1)
+    target = str(tmp_path)
+
+    def batch(number, *rows):
+        ingest.ingest_batch(spark, spark.createDataFrame([(s, i, when) for s, i in rows], schema), number, target)
+
+    batch(0, ("a", 0), ("a", 7))
+    batch(1, ("a", 3), ("a", 9), ("b", 0))
+    batch(2, ("a", 5), ("c", 1))
+    got = spark.read.parquet(f"{target}/data").select("shard", "simulation_id").collect()
+    assert sorted(map(tuple, got)) == [("a", 0), ("a", 3), ("a", 5), ("a", 7), ("a", 9), ("b", 10), ("c", 12)]
+    with pytest.raises(ValueError, match="later shards"):
+        batch(3, ("a", 10))
+
+
+@pytest.mark.parametrize("latest_first", [False, True])
+def test_peak_monitor_matches_batch(spark, data_root_dir, tmp_path, latest_first):
     folder = f"{data_root_dir}/odd"
     steps = spark.read.parquet(f"{folder}/parcel_steps.parquet")
     designs = spark.read.parquet(f"{folder}/designs.parquet")
     src = str(tmp_path / "steps")
-    # Files follow arrival time, as storage receives them; late rows arrive out of step order.
+    # Files cut by arrival time, read in that order or the reverse.
     cuts = steps.selectExpr("percentile_approx(received_at, array(0.33, 0.66))").first()[0]
     at = F.col("received_at")
-    _split_files(spark, steps, src, [at < F.lit(cuts[0]), (at >= F.lit(cuts[0])) & (at < F.lit(cuts[1])), at >= F.lit(cuts[1])])
+    parts = [at < F.lit(cuts[0]), (at >= F.lit(cuts[0])) & (at < F.lit(cuts[1])), at >= F.lit(cuts[1])]
+    _split_files(spark, steps, src, parts[::-1] if latest_first else parts)
     stream = spark.readStream.schema(steps.schema).option("maxFilesPerTrigger", 1).parquet(src)
     peaks = monitor.peak_monitor(stream, series.design_limits(designs))
     q = (
