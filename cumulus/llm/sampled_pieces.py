@@ -26,7 +26,7 @@ from cumulus.sources.tables import read_table
 
 SPACE = 0x2581
 WORD_CHARS = 64
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 2 << 20
 MODEL = "piece_bpe_32k.model"
 
 _LITERAL = 0x110001  # a SPACE mark that is part of the text itself
@@ -49,7 +49,9 @@ class Vocabulary:
         hashes = np.array([_hashes(c).stretch(np.array([0]), np.array([len(c)]))[0] for c in codes], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(plain, np.int64)[order]
-        self.weights = ((rank + 100.0) ** -evenness * 1e-3)[order]
+        self.known = np.zeros(1 << 20, bool)
+        self.known[self.hashes >> np.uint64(44)] = True
+        self.weights = ((rank + 100.0) ** -evenness)[order]
         self.longest = max(map(len, codes))
         self.bytes = np.full(256, -1, np.int64)
         raw = [b""] * len(every)
@@ -64,10 +66,14 @@ class Vocabulary:
         self.start = np.cumsum(self.size) - self.size
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Index of the piece with each hash, or -1."""
-        at = np.searchsorted(self.hashes, hashes)
+        """Index of the piece with each hash, or -1; most are told apart by their first 20 bits."""
+        out = np.full(len(hashes), -1)
+        maybe = np.flatnonzero(self.known[hashes >> np.uint64(44)])
+        at = np.searchsorted(self.hashes, hashes[maybe])
         at[at == len(self.hashes)] = 0
-        return np.where(self.hashes[at] == hashes, at, -1)
+        same = self.hashes[at] == hashes[maybe]
+        out[maybe[same]] = at[same]
+        return out
 
 
 def _hashes(codes: np.ndarray) -> Rolling:
