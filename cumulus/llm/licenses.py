@@ -76,7 +76,9 @@ class Scanner:
             blocks = [b for b in matcher.get_matching_blocks() if b.size]
             if share <= 0 or sum(b.size for b in blocks) < CONFIRMED * len(wanted):
                 continue
-            first, last = blocks[0].b, blocks[-1].b + blocks[-1].size
+            # as many words before and after the common ones as the statement has there
+            first = max(0, blocks[0].b - blocks[0].a)
+            last = blocks[-1].b + len(wanted) - blocks[-1].a
             edits = [x for x in difflib.SequenceMatcher(None, wanted, said[first:last], autojunk=False).get_opcodes() if x[0] != "equal"]
             missing = [w for _, a, z, _, _ in edits for w in wanted[a:z]]
             added = [w for _, _, _, a, z in edits for w in said[first + a : first + z]]
