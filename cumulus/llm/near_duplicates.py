@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 
 from cumulus.llm.blocks import Rolling, changes, lower_ascii, mixed, word_hashes, word_spans
 from cumulus.llm.buckets import Bucket, Passes, answer, pack, shuffles_dropped, to_shards, unpack
-from cumulus.llm.components import components
+from cumulus.llm.components import components, written
 from cumulus.llm.repeated_words import NOT_SPACE
 from cumulus.session import ship_package, work_dir
 from cumulus.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 80
-HUB_ROUNDS = 2
+HUB_ROUNDS = 1
 SIGNATURE_LONGS = 16
 
 _SETS = pa.schema(
@@ -165,20 +165,40 @@ def shingle_sets(docs: DataFrame, key: str, text: str, words: int, percent: int)
 
 def linked_groups(nodes: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the sets (node, n, prefix, shared, signature), linked where they are similar enough."""
-    label = nodes.select("node", F.col("node").alias("component")).distinct()
+    folder = work_dir(nodes.sparkSession, "groups")
+    label = nodes.select("node", F.col("node").alias("component"))
     for r in range(HUB_ROUNDS + 1):
-        alike = ["n", "prefix", "component", *(["signature"] if r == HUB_ROUNDS else [])]
-        known = nodes.drop("shared").join(label, "node")
-        groups = known.groupBy(alike).agg(F.min("node").alias("group")).checkpoint()
-        members = known.join(groups, alike).select("group", "node")
-        pairs = hub_pairs(groups, percent, r) if r < HUB_ROUNDS else all_pairs(groups, percent)
-        pairs = pairs.join(members, "group").join(members.selectExpr("group as other", "node as b"), "other").select(F.col("node").alias("a"), "b")
-        found = verified(pairs, nodes.select("node", "n", "shared"), percent)
-        joined = components(label.selectExpr("node as a", "component as b").union(found))
-        label = label.select("node").join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("component")).checkpoint()
+        alike = ["n", "prefix", *(["component"] if r else []), *(["signature"] if r == HUB_ROUNDS else [])]
+        known = nodes.select("node", "n", "prefix", "signature").join(label, "node") if r else nodes.select("*", F.col("node").alias("component"))
+        least = [F.min("node").alias("group"), *([] if r else [F.min("component").alias("component")])]
+        groups = written(known.groupBy(alike).agg(*least), f"{folder}/groups-{r}")
+        members = known.join(groups.select(*alike, "group"), alike).select("group", "node", "component")
+        pairs = hub_pairs(groups, percent, r) if r < HUB_ROUNDS else all_pairs(groups, percent, f"{folder}/blocks")
+        pairs = written(pairs, f"{folder}/pairs-{r}").join(members.withColumnRenamed("node", "a"), "group")
+        if r == HUB_ROUNDS:
+            pairs = pairs.join(members.selectExpr("group as other", "node as b", "component as apart"), "other")
+        else:
+            pairs = pairs.withColumnRenamed("other", "b").where("component <> apart")
+        found = written(verified(pairs, nodes.select("node", "n", "shared"), percent).distinct(), f"{folder}/links-{r}")
+        if not found.isEmpty():
+            joined = components(found).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+            label = written(label.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component")), f"{folder}/labels-{r}")
     return label
 
 
+def hub_pairs(groups: DataFrame, percent: int, seed: int) -> DataFrame:
+    """Pairs of a group with the hub of each of its blocks, where that has another component, and with its own first member.
+
+    A block holds the groups that share a prefix shingle; its hub is drawn from them,
+    so it mostly belongs to the component that fills the block.
+    """
+    blocks = groups.select(F.explode("prefix").alias("token"), "group", "n", "component")
+    drawn = F.min_by(F.struct(F.col("group").alias("other"), F.col("n").alias("m"), F.col("component").alias("apart")), F.xxhash64("group", F.lit(seed)))
+    hubs = blocks.groupBy("token").agg(drawn.alias("hub"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    paired = blocks.join(hubs.select("token", "hub.*"), "token").where(f"component <> apart and {_fits(percent)}").select("group", "other", "apart")
+    return paired.distinct().union(groups.selectExpr("group", "group", "component"))
+
+
 def _blocks(groups: DataFrame) -> DataFrame:
     """Groups by shared prefix shingle, with the component that has most of them there; without blocks of one component."""
     blocks = groups.withColumn("token", F.explode("prefix")).drop("prefix")
@@ -187,18 +207,13 @@ def _blocks(groups: DataFrame) -> DataFrame:
     return blocks.join(largest.where("components > 1"), "token")
 
 
-def hub_pairs(groups: DataFrame, percent: int, seed: int) -> DataFrame:
-    """Pairs of each block's hub, a group of its largest component, with its groups of other components."""
-    blocks = _blocks(groups)
-    hub = F.min_by(F.struct(F.col("group").alias("other"), F.col("n").alias("m")), F.xxhash64("group", F.lit(seed)))
-    hubs = blocks.where("component = largest").groupBy("token").agg(hub.alias("hub")).select("token", "hub.*")
-    return blocks.where("component <> largest").join(hubs, "token").where(_fits(percent)).select("group", "other").distinct()
-
+def all_pairs(groups: DataFrame, percent: int, path: str) -> DataFrame:
+    """Every pair of groups that share a block and not a component, and whose signatures differ little enough.
 
-def all_pairs(groups: DataFrame, percent: int) -> DataFrame:
-    """Every pair of groups that share a block and not a component, and whose signatures differ little enough."""
+    The blocks are written to ``path``, as they are joined with themselves.
+    """
     signatures = groups.select("group", *(F.col("signature")[i].alias(f"s{i}") for i in range(SIGNATURE_LONGS)))
-    blocks = _blocks(groups.drop("signature")).join(signatures, "group")
+    blocks = written(_blocks(groups.drop("signature")).join(signatures, "group"), path)
     others = blocks.select(
         "token",
         F.col("group").alias("other"),
@@ -218,7 +233,7 @@ def _fits(percent: int) -> str:
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose sets are similar enough, by their common shingles."""
+    """Links (a, b) between the components of those pairs whose sets are similar enough, by their common shingles."""
     beside = pairs.join(sets.selectExpr("node as a", "n as n_a", "shared as set_a"), "a").join(sets.selectExpr("node as b", "n as n_b", "shared as set_b"), "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,9 +244,9 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 both.sort()
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(100 * common >= percent * (n + m - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["component", "apart"]).filter(pa.array(keep, pa.bool_())).rename_columns(["a", "b"])
 
-    return beside.select("a", "b", "n_a", "n_b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    return beside.select("component", "apart", "n_a", "n_b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
 def _within(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
