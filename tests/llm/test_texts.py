@@ -84,3 +84,13 @@ def test_license_wordings(spark):
     found = scan_licenses(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, line int")).collect()
     assert {(r.id, r.license, r.exact) for r in found if r.id < 50} == {(i, name, True) for i, name in enumerate(STATEMENTS)}
     assert [(r.license, r.missing, r.added, r.exact) for r in found if r.id >= 50] == [("Apache-2.0", ["2.0"], ["2.1"], False)]
+
+
+def test_license_statements_over_lines_and_side_by_side(spark):
+    wrapped = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions\n# are met."
+    beside = "word " * 3000 + "Released under the MIT License. All rights reserved. Licensed under the Apache License, Version 2.0. " + "word " * 3000
+    docs = [(1, f"first\n{wrapped}\nlast"), (2, beside), (3, "Released under the Foo License.")]
+    found = sorted(scan_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect(), key=lambda r: (r.id, r.start))
+    assert [(r.id, r.line, r.license, r.exact) for r in found] == [(1, 1, "BSD-3-Clause", True), (2, 0, "MIT", True), (2, 0, "reserved", True), (2, 0, "Apache-2.0", True)]
+    assert docs[0][1][found[0].start : found[0].end] == wrapped[2:-1]
+    assert beside[found[1].start : found[1].end] == "Released under the MIT License"
