@@ -14,6 +14,7 @@ import functools
 import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from cumulus.llm.blocks import pieces
 from cumulus.session import ship_package
 from cumulus.sources.tables import read_table
 
-#: Usual wordings of license statements, by license.
+#: Short statements, by license.
 STATEMENTS = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
@@ -36,11 +37,60 @@ STATEMENTS = {
     "reserved": "All rights reserved.",
 }
 
+_GNU = """This program is free software; you can redistribute it and/or modify it under the terms of the {0} as published by
+the Free Software Foundation; either version {1} of the License, or (at your option) any later version.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty
+of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {0} for more details.
+You should have received a copy of the {0} along with this program. If not, see <https://www.gnu.org/licenses/>."""
+_GNU_LICENSES = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+#: Notices that stand in files and on pages in place of the license's text.
+NOTICES = {
+    "Apache-2.0": [
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.
+You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and limitations under the License."""
+    ],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
+    "ISC": ["Licensed under the ISC License."],
+    "MIT": ["Licensed under the MIT License."],
+    "MPL-2.0": [
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+    ],
+    **{name: [_GNU.format(*of), "This work is licensed under the {}, version {}.".format(*of)] for name, of in _GNU_LICENSES.items()},
+    **{
+        f"CC-{short}-4.0": [f"This work is licensed under a Creative Commons {long} 4.0 International License.", f"Licensed under CC {short} 4.0."]
+        for short, long in _CREATIVE_COMMONS.items()
+    },
+}
+
 #: Words of which a passage that states rights has at least one.
 SIGNS = r"(?i)licen[sc]|copyright|all rights|redistribut|warrant|public domain"
 
-#: Words that name a license: a passage without them does not state it, however alike the rest is.
-NAMES = frozenset("apache bsd isc mit mozilla gnu lesser affero creative by by-sa by-nc by-nd by-nc-sa by-nc-nd".split())
+#: Words that name a license.  A passage that begins with other ones states another license, however alike the rest is.
+NAMES = frozenset(
+    "apache bsd isc mit mozilla gnu lesser affero creative 2-clause 3-clause".split()
+    + [x.lower() for pair in _CREATIVE_COMMONS.items() for x in pair if x != "BY"]
+)
+HEAD = 40
 
 CONFIRMED = 0.8
 
@@ -61,12 +111,22 @@ _FOUND = pa.schema(
 )
 
 
+def known_statements() -> dict[str, list[str]]:
+    """Full texts, notices and short statements of the common licenses."""
+    known = {name: [text] for name, text in STATEMENTS.items()}
+    for name, texts in NOTICES.items():
+        known.setdefault(name, []).extend(t for t in texts if t not in known.get(name, []))
+    for file in (resources.files("cumulus.llm") / "license_texts").iterdir():
+        known.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8"))
+    return {name: known[name] for name in sorted(known)}
+
+
 class Statement:
     """One wording of a license, with its words as numbers and the pairs of neighbouring words in it."""
 
     def __init__(self, license: str, text: str, numbers: dict[str, int]):
         self.license, self.text, self.words = license, text, _words(text)
-        self.names = NAMES.intersection(self.words)
+        self.names = NAMES.intersection(self.words[:HEAD])
         self.ids = np.array([numbers.setdefault(w, len(numbers)) for w in self.words], np.int64)
         self.slack = len(self.words) - math.ceil(round(CONFIRMED * len(self.words), 6))
         self.pairs, self.often = np.unique(_pairs(self.ids), return_counts=True)
@@ -76,6 +136,11 @@ class Statement:
     def packer(self):
         return _packer(self.text)
 
+    def named_in(self, said: list[str]) -> bool:
+        """Whether a passage begins with this license's names; a long text may lack its title."""
+        names = NAMES.intersection(said[:HEAD])
+        return names == self.names or (names < self.names and len(self.words) > HEAD)
+
     def may_be_in(self, pairs: np.ndarray) -> bool:
         """Whether sorted pairs of words are enough for a passage with few differences."""
         have = np.searchsorted(pairs, self.pairs, "right") - np.searchsorted(pairs, self.pairs)
@@ -160,7 +225,7 @@ class Scanner:
             return None
         passage = text[spans[start, 0] : spans[end - 1, 1]]
         saved, _ = self.saves(k, passage)
-        return (-saved, apart, k, start, end) if saved > 0 and self.known[k].names.issubset(_words(passage)) else None
+        return (-saved, apart, k, start, end) if saved > 0 and self.known[k].named_in(_words(passage)) else None
 
 
 def _packer(text: str | None):
@@ -190,7 +255,7 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", stat
     texts state nothing; repeated rows are listed again.  Other columns are not read.
     """
     ship_package(docs.sparkSession)
-    statements = statements or STATEMENTS
+    statements = statements or known_statements()
     slim = docs.where(F.col(text).rlike(SIGNS)).select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from cumulus.llm.language import identify_languages, learn_languages
-from cumulus.llm.licenses import STATEMENTS, scan_licenses
+from cumulus.llm.licenses import STATEMENTS, known_statements, scan_licenses
 from cumulus.llm.sampled_pieces import MODEL, sample_pieces
 from cumulus.llm.warc import read_archives, write_archives
 
@@ -94,3 +94,24 @@ def test_license_statements_over_lines_and_side_by_side(spark):
     assert [(r.id, r.line, r.license, r.exact) for r in found] == [(1, 1, "BSD-3-Clause", True), (2, 0, "MIT", True), (2, 0, "reserved", True), (2, 0, "Apache-2.0", True)]
     assert docs[0][1][found[0].start : found[0].end] == wrapped[2:-1]
     assert beside[found[1].start : found[1].end] == "Released under the MIT License"
+
+
+def test_full_license_texts_and_notices(spark):
+    isc = """Permission to use, copy, modify, and distribute this software for any
+    purpose with or without fee is hereby granted, provided that the above
+    copyright notice and this permission notice appear in all copies.
+
+    THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
+    WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
+    MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
+    ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+    WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+    ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF
+    OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+    known = [(name, text) for name, texts in known_statements().items() for text in texts]
+    assert {"MIT", "ISC", "BSD-2-Clause", "GPL-3.0", "LGPL-2.1", "CC-BY-SA-4.0"} <= {name for name, _ in known}
+    docs = [(i, f"Some words before.\n\n{text}\n\nSome words after.") for i, (_, text) in enumerate([*known, ("ISC", isc)])]
+    found = scan_licenses(spark.createDataFrame(docs, "doc_id long, text string").repartition(8)).collect()
+    assert sorted((r.id, r.license, r.exact) for r in found) == [*((i, name, True) for i, (name, _) in enumerate(known)), (len(known), "ISC", False)]
+    (last,) = (r for r in found if r.id == len(known))
+    assert (last.missing, last.added) == (["or"], [])
