@@ -2,8 +2,8 @@
 
 Each language has a model of the letter before it, its counts kept in sorted hash
 arrays, one pair per order.  A text gets the language whose model needs the fewest
-nats per letter.  How many nats labelled texts need sets the bound above which a
-text is in none of the languages.
+nats per letter.  How many nats nearly all rightly named labelled texts need sets the
+bound above which a text is in none of the languages.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ DISCOUNT = 0.75
 SAMPLE_ROWS = 400
 SAMPLE_CHARS = 4000
 UNKNOWN = "und"
+#: Share of the rightly named labelled texts that the bound for acceptance is taken from.
+COMMON = 0.98
 
 _BITS = np.uint64(12)
 _SCHEMA = pa.schema([("id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64()), ("nats", pa.float64()), ("accepted", pa.bool_())])
@@ -128,7 +130,8 @@ class Identifier:
         mine = nats[np.arange(len(own)), own]
         self.usual = np.array([np.median(mine[own == i]) if (own == i).any() else np.inf for i in range(len(self.names))])
         excess = (mine - self.usual[own]) * np.sqrt(np.minimum(count, 400))
-        self.most = max(20.0, 1.5 * float(excess.max(initial=0)))
+        fair = excess[nats.argmin(axis=1) == own]  # a few wrong labels must not widen the bound
+        self.most = max(20.0, 1.5 * float(np.quantile(fair, COMMON, method="lower"))) if len(fair) else 20.0
         fits = [-np.mean(np.log(np.maximum(_chances(nats, s)[np.arange(len(own)), own], 1e-12))) if len(own) else 0.0 for s in range(1, 60, 2)]
         self.sharpness = 1 + 2 * int(np.argmin(fits))
 

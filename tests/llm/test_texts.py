@@ -38,6 +38,20 @@ def test_languages_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_wrong_labels_do_not_stop_rejection(spark):
+    rng = random.Random(2)
+    schema = "doc_id long, text string, lang string"
+    spoken = {"aa": ["ka", "lo", "mi", "été"], "bb": ["ga", "lor", "mu", "st"]}
+    rows = [(i, invented(rng, spoken[lang], 60), lang) for i in range(1000) for lang in [rng.choice(list(spoken))]]
+    foreign = [invented(rng, ["".join(rng.choices("bcdefhnprtuvwxyz", k=2)) for _ in range(5)], 60) for _ in range(60)]
+    wrong = [(1000 + i, t, "aa") for i, t in enumerate(foreign[:10])]  # made-up label errors, each in a language of its own
+    model = learn_languages(spark.createDataFrame(rows[:800] + wrong, schema))
+    others = [(2000 + i, t, None) for i, t in enumerate(foreign[10:])]
+    got = {r.id: r.accepted for r in identify_languages(spark.createDataFrame(rows[800:] + others, schema), model).collect()}
+    assert sum(got[i] for i, _, _ in rows[800:]) >= 198
+    assert sum(got[i] for i, _, _ in others) <= 1
+
+
 def test_nothing_to_learn_from(spark):
     frame = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert [tuple(r)[:3] for r in identify_languages(frame, learn_languages(frame)).collect()] == [(1, "und", 0.0)]
