@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm.blocks import changes, flat_bytes, mixed, pieces
-from cumulus.session import ship_package
+from cumulus.session import ship_package, work_dir
 from cumulus.sources.tables import read_table
 
 ORDER = 5
 DISCOUNT = 0.75
 SAMPLE_ROWS = 400
-SAMPLE_CHARS = 4000
 UNKNOWN = "und"
 #: Share of the rightly named labelled texts that the bound for acceptance is taken from.
 COMMON = 0.98
@@ -70,9 +69,9 @@ def _grams(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> tuple
 class Model:
     """One language's counts, by order: discounted grams, and total and number of continuations of contexts."""
 
-    def __init__(self, grams: np.ndarray):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        """``keys`` are the distinct grams in ascending order."""
         self.levels = []
-        keys, counts = np.unique(grams, return_counts=True)
         for k in range(ORDER, 0, -1):
             context, first = np.unique(keys >> _BITS, return_index=True)
             total, kinds = np.add.reduceat(counts, first), np.diff(np.r_[first, len(keys)])
@@ -107,25 +106,18 @@ def _find(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 class Identifier:
     """The languages' models, with one table of all known grams, and what labelled texts need."""
 
-    def __init__(self, languages: list[str], texts: list[str]):
-        self.names = sorted(set(languages))
-        letters = np.concatenate([np.zeros(0, np.uint32), *(_letters()[np.frombuffer(t.encode("utf-32-le"), np.uint32)] for t in texts)])
-        codes, often = np.unique(letters[letters > 0], return_counts=True)
-        self.alphabet = np.zeros(0x110000, np.uint16)
-        frequent = codes[np.argsort(-often, kind="stable")][:4000]
-        self.alphabet[frequent] = np.arange(2, len(frequent) + 2)
+    def __init__(self, languages: list[str], alphabet: np.ndarray, grams: np.ndarray, counts: np.ndarray, spoken: np.ndarray):
+        """Each gram of a language has its count; ``spoken`` is the language's number, and grams ascend in it."""
+        self.names, self.alphabet = languages, alphabet
         if not self.names:
             return
-        spoken = np.array([self.names.index(x) for x in languages])
-        grams, cuts = _grams(*flat_bytes(pa.array(texts, pa.large_string())), self.alphabet)
-        row = np.repeat(np.arange(len(texts)), np.diff(cuts))
-        turn = np.zeros(len(texts), bool)  # every fourth text of a language is kept to calibrate
-        for i in range(len(self.names)):
-            turn[np.flatnonzero(spoken == i)[3::4]] = True
-        self._learn(grams[~turn[row]], spoken[row[~turn[row]]])
-        held = np.flatnonzero(turn) if turn.any() else np.arange(len(texts))
-        nats, count = self.needs(grams, cuts)
-        nats, count, own = nats[held], count[held], spoken[held]
+        self.models = [Model(grams[own], counts[own]) if (own := spoken == i).any() else None for i in range(len(self.names))]
+        known = np.unique(grams)
+        self.hashes, order = _sorted(known, np.arange(len(known)))
+        self.table = self._by_model(known)[order].astype(np.float32)
+
+    def calibrate(self, nats: np.ndarray, count: np.ndarray, own: np.ndarray) -> None:
+        """Learns from labelled texts' needs under each model, their lengths and languages what is usual."""
         nats, count, own = nats[count > 0], count[count > 0], own[count > 0]
         mine = nats[np.arange(len(own)), own]
         self.usual = np.array([np.median(mine[own == i]) if (own == i).any() else np.inf for i in range(len(self.names))])
@@ -135,12 +127,6 @@ class Identifier:
         fits = [-np.mean(np.log(np.maximum(_chances(nats, s)[np.arange(len(own)), own], 1e-12))) if len(own) else 0.0 for s in range(1, 60, 2)]
         self.sharpness = 1 + 2 * int(np.argmin(fits))
 
-    def _learn(self, grams: np.ndarray, spoken: np.ndarray) -> None:
-        self.models = [Model(own) if len(own := grams[spoken == i]) else None for i in range(len(self.names))]
-        known = np.unique(grams)
-        self.hashes, order = _sorted(known, np.arange(len(known)))
-        self.table = self._by_model(known)[order].astype(np.float32)
-
     def _by_model(self, grams: np.ndarray) -> np.ndarray:
         worst = np.full(len(grams), np.log(4096))
         return np.stack([m.nats(grams) if m else worst for m in self.models], axis=1)
@@ -174,19 +160,86 @@ def _chances(nats: np.ndarray, sharpness: float) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> Identifier:
-    """Models from a sample of about ``rows`` texts per language, up to ``chars`` characters of each.
+def sample_texts(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = SAMPLE_ROWS) -> tuple[list[str], DataFrame]:
+    """The languages, and ``rows`` distinct whole texts of each, or all where there are fewer.
 
-    Rows are chosen by a hash of their text.  Those without text or language are not used.
+    Returns of each text spoken (the number of its language), learnt, held and text.
+    Every fourth text is held to calibrate and not learnt; in languages of fewer than
+    four, all are both.  Texts are drawn by their hash, so it does not matter how
+    often one is repeated.
     """
-    known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
+    known = known.select(F.col(lang).alias("lang"), F.xxhash64(F.col(text)).alias("hash"), F.col(text).alias("text"))
+    distinct = known.select("lang", "hash").distinct()
+    counts = {r["lang"]: r["count"] for r in distinct.groupBy("lang").count().collect()}
+    names = sorted(counts)
+    # twice as many as needed come below the share; the smallest hashes of these are drawn
     share = F.lit(0.0)
     for name, count in counts.items():
-        share = F.when(F.col("lang") == name, min(1.0, rows / count)).otherwise(share)
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = known.where(chance < share).select("lang", F.substring("text", 1, chars).alias("text")).orderBy("lang", "text").collect()
-    return Identifier([r["lang"] for r in sample], [r["text"] for r in sample])
+        share = F.when(F.col("lang") == name, min(1.0, (2 * rows + 100) / count)).otherwise(share)
+    place = F.pmod("hash", F.lit(1 << 40))
+    near: dict[str, list[tuple[int, int]]] = {name: [] for name in names}
+    for r in distinct.where(place / float(1 << 40) < share).select("lang", "hash", place.alias("place")).collect() if names else []:
+        near[r["lang"]].append((r["place"], r["hash"]))
+    drawn = []
+    for i, name in enumerate(names):
+        own = sorted(near[name])[:rows]
+        drawn += [(name, hash, i, k % 4 != 3, k % 4 == 3 or len(own) < 4) for k, (_, hash) in enumerate(own)]
+    drawn = labelled.sparkSession.createDataFrame(drawn, "lang string, hash long, spoken int, learnt boolean, held boolean")
+    copies = known.join(F.broadcast(drawn), ["lang", "hash"]).groupBy("spoken", "hash", "learnt", "held")
+    return names, copies.agg(F.first("text").alias("text")).drop("hash")
+
+
+def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = SAMPLE_ROWS) -> Identifier:
+    """Models from ``rows`` distinct whole texts per language, or all where there are fewer.
+
+    Rows without text or language are not used.  Letters and grams are counted where
+    the texts are; only the counts are collected.
+    """
+    spark = labelled.sparkSession
+    ship_package(spark)
+    names, sample = sample_texts(labelled, text, lang, rows)
+    alphabet = np.zeros(0x110000, np.uint16)
+    if not names:
+        return Identifier(names, alphabet, *(np.zeros(0, np.uint64) for _ in range(3)))
+    folder = f"{work_dir(spark, 'languages')}/sample"
+    sample.write.parquet(folder)
+    sample = spark.read.parquet(folder)
+
+    def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            codes = _letters()[np.frombuffer(flat_bytes(batch.column("text"))[0].tobytes().decode().encode("utf-32-le"), np.uint32)]
+            found, often = np.unique(codes[codes > 0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(often)], names=["code", "often"])
+
+    often = sample.select("text").mapInArrow(letters, "code int, often long").groupBy("code").agg(F.sum("often").alias("often")).toArrow()
+    codes, often = (often.column(c).to_numpy() for c in ("code", "often"))
+    frequent = codes[np.lexsort((codes, -often))][:4000]
+    alphabet[frequent] = np.arange(2, len(frequent) + 2)
+    shared = spark.sparkContext.broadcast(alphabet)
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            found, cuts = _grams(*flat_bytes(batch.column("text")), shared.value)
+            spoken = np.repeat(batch.column("spoken").to_numpy(), np.diff(cuts))
+            for i in np.unique(spoken):
+                keys, counts = np.unique(found[spoken == i], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), i, np.int32)), pa.array(keys.astype(np.int64)), pa.array(counts)], names=["spoken", "gram", "count"])
+
+    counted = sample.where("learnt").select("spoken", "text").mapInArrow(grams, "spoken int, gram long, count long")
+    table = counted.groupBy("spoken", "gram").agg(F.sum("count").alias("count")).toArrow().sort_by([("spoken", "ascending"), ("gram", "ascending")])
+    model = Identifier(names, alphabet, table.column("gram").to_numpy().astype(np.uint64), table.column("count").to_numpy(), table.column("spoken").to_numpy())
+    judge = spark.sparkContext.broadcast(model)
+
+    def needs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            nats, count = judge.value.needs(*_grams(*flat_bytes(batch.column("text")), judge.value.alphabet))
+            yield pa.RecordBatch.from_arrays([batch.column("spoken"), pa.array(list(nats), pa.list_(pa.float64())), pa.array(count)], names=["spoken", "nats", "count"])
+
+    held = sample.where("held").select("spoken", "text").mapInArrow(needs, "spoken int, nats array<double>, count long").toArrow()
+    nats = np.array(held.column("nats").to_pylist(), float).reshape(-1, len(names))
+    model.calibrate(nats, held.column("count").to_numpy(), held.column("spoken").to_numpy())
+    return model
 
 
 def identify_languages(docs: DataFrame, model: Identifier, key: str = "doc_id", text: str = "text") -> DataFrame:

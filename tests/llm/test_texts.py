@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from cumulus.llm.language import identify_languages, learn_languages
+from cumulus.llm.language import identify_languages, learn_languages, sample_texts
 from cumulus.llm.licenses import STATEMENTS, known_statements, scan_licenses
 from cumulus.llm.sampled_pieces import MODEL, sample_pieces
 from cumulus.llm.warc import read_archives, write_archives
@@ -52,6 +52,21 @@ def test_wrong_labels_do_not_stop_rejection(spark):
     assert sum(got[i] for i, _, _ in others) <= 1
 
 
+def test_languages_of_many_copies_and_long_texts(spark):
+    rng = random.Random(3)
+    spoken = {"aa": ["ka", "lo", "mi", "été"], "bb": ["ga", "lor", "mu", "st"], **{f"x{i}": [f"{a}{b}" for a in "bdgkpt" for b in "aeiou"[i : i + 1]] for i in range(5)}}
+    texts = {lang: [("12 " * 2000 if lang == "bb" else "") + invented(rng, spoken[lang], 80) for _ in range(300 if lang == "aa" else 2)] for lang in spoken}
+    rows = [(t, lang) for lang, own in texts.items() for t in own for _ in range(1 if lang == "aa" else 300)]
+    frame = spark.createDataFrame(rows, "text string, lang string")
+    names, sample = sample_texts(frame, rows=50)
+    assert names == sorted(spoken)
+    assert sorted((names[r.spoken], r.text) for r in sample.collect() if names[r.spoken] != "aa") == sorted((lang, t) for lang, own in texts.items() if lang != "aa" for t in own)
+    assert sample.where(f"spoken = {names.index('aa')}").count() == 50
+    new = [(i, invented(rng, spoken[lang], 80), lang) for i, lang in enumerate(spoken)]
+    got = {r.id: r.lang_pred for r in identify_languages(spark.createDataFrame(new, "doc_id long, text string, lang string"), learn_languages(frame, rows=50)).collect()}
+    assert got == {i: lang for i, _, lang in new}
+
+
 def test_nothing_to_learn_from(spark):
     frame = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert [tuple(r)[:3] for r in identify_languages(frame, learn_languages(frame)).collect()] == [(1, "und", 0.0)]
