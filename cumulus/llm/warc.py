@@ -1,6 +1,6 @@
 """Web archives (WARC 1.1) written in parallel and read back.
 
-Pages are put in ranges of page id of about equal size.  One task sorts a range and
+Pages are put in ranges of page id of about equal size in bytes.  One task sorts a range and
 writes it into gzip files, a member per record, starting a new file when the
 compressed size is reached.  Headers, record ids and digests are made anew from the
 page alone, so the same pages give the same bytes.  A file is written under a
@@ -52,21 +52,53 @@ def with_record_types(pages: DataFrame) -> DataFrame:
     return made.join(same, ["digest", "size"], "left").withColumn("refers_to", F.when(F.col("response") > F.col("page_id"), F.col("response"))).drop("response")
 
 
+def _with_shards(records: DataFrame, pages: DataFrame, shard_bytes: int) -> DataFrame:
+    """Deals the records into shards of neighbouring page ids.
+
+    Ranges of ids that hold more than a shard's bytes are split again between their
+    own smallest and largest id, so ids may be spread unevenly.
+    """
+    spark = pages.sparkSession
+    sizes = pages.select(F.col("page_id").cast("long"), F.coalesce(F.octet_length("html"), F.lit(0)).alias("size"))
+    low, high = sizes.agg(F.min("page_id"), F.max("page_id")).first()
+    split = [] if low is None else [(0, low, high, _BINS)]
+    splits: list[DataFrame] = []
+    fitting, number = [], 1
+    while split:
+        first, rows = number, []
+        for part, low, high, count in split:
+            rows.append((part, low, (high - low) // count + 1, number))
+            number += count
+        splits.append(spark.createDataFrame(rows, "part long, low long, width long, base long"))
+        sums = _in_parts(sizes, splits).where(F.col("part") >= first).groupBy("part").agg(F.min("page_id"), F.max("page_id"), F.sum("size"))
+        split = []
+        for part, low, high, size in sorted(map(tuple, sums.collect())):  # a few rows per shard, whatever the number of pages
+            if size > shard_bytes and low < high:
+                split.append((part, low, high, min(_BINS, 8 * size // shard_bytes + 1)))
+            else:
+                fitting.append((low, part, size))
+    before, shard_of_part = 0, []
+    for _, part, size in sorted(fitting):
+        shard_of_part.append((part, before // shard_bytes))
+        before += size
+    return _in_parts(records, splits).join(F.broadcast(spark.createDataFrame(shard_of_part, "part long, shard int")), "part")
+
+
+def _in_parts(rows: DataFrame, splits: list[DataFrame]) -> DataFrame:
+    """Adds the number of the narrowest range that a page id is in."""
+    rows = rows.withColumn("part", F.lit(0).cast("long"))
+    for split in splits:
+        inner = F.expr("base + (page_id - low) div width")
+        rows = rows.join(F.broadcast(split), "part", "left").withColumn("part", F.coalesce(inner, "part")).drop("low", "width", "base")
+    return rows
+
+
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Writes the pages (page_id, url, html) into ``folder`` and returns its manifest: file, records, bytes, sha256."""
     spark = pages.sparkSession
     ship_package(spark)
     records = with_record_types(pages)
-    sizes = pages.select(F.col("page_id").cast("long").alias("id"), F.coalesce(F.octet_length("html"), F.lit(0)).alias("size"))
-    low, high, total = sizes.agg(F.min("id"), F.max("id"), F.sum("size")).first()
-    width = ((high or 0) - (low or 0)) // _BINS + 1
-    bins = F.floor((F.col("id") - (low or 0)) / width).cast("int").alias("bin")
-    before, shard_of_bin = 0, []  # at most _BINS rows, whatever the number of pages
-    for b, size in sorted(map(tuple, sizes.groupBy(bins).agg(F.sum("size")).collect())):
-        shard_of_bin.append((b, before // shard_bytes))
-        before += size
-    shards = spark.createDataFrame(shard_of_bin, "bin int, shard int")
-    dealt = records.withColumn("bin", F.floor((F.col("page_id") - (low or 0)) / width).cast("int")).join(F.broadcast(shards), "bin")
+    dealt = _with_shards(records, pages, shard_bytes)
     sorted_pages = dealt.repartition("shard").sortWithinPartitions("shard", "page_id", "url").select("shard", "page_id", "url", "payload", "digest", "refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

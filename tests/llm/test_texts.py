@@ -107,6 +107,17 @@ def test_archives_round_trip(spark, tmp_path):
     assert read_archives(write_archives(frame.limit(0), str(tmp_path / "c")), str(tmp_path / "c")).count() == 0
 
 
+def test_archives_of_uneven_ids(spark, tmp_path):
+    pages = [(i, "u", f"{i:0500d}") for i in [*range(100), 10**9, 10**15]]
+    manifest = write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path), shard_bytes=5000)
+    records: dict[str, int] = {}
+    for r in manifest.collect():
+        shard = r.file.split("-")[1]
+        records[shard] = records.get(shard, 0) + r.records
+    assert sum(records.values()) == len(pages) and max(records.values()) <= 20
+    assert sorted(r.page_id for r in read_archives(manifest, str(tmp_path)).collect()) == [i for i, _, _ in pages]
+
+
 def test_license_wordings(spark):
     rows = [(i, f"first\n{text}\nlast") for i, text in enumerate(STATEMENTS.values())]
     rows += [(50, None), (51, ""), (52, "a driving license is a card"), (53, "Note: Licensed under the apache license, version 2.1."), (50, None)]
