@@ -1,4 +1,4 @@
-"""Boosted-tree emulators: the fitted pipeline, its tuning, and scoring.
+"""Boosted-tree emulators of one mode count as a Spark ML pipeline.
 
 The fitted pipeline holds everything scoring needs: log features, the training
 rows' scaling, the trees, and the map from the fitting scale back to a
@@ -10,21 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.ml.features import FromUnbounded, LogFeatures, log_features, to_unbounded
 
-# Tuning grid: learning rates evenly spaced in log scale over [0.05, 1], and tree depths.
-LEARNING_RATES = tuple(0.05 * 20.0 ** (i / 5) for i in range(6))
-MAX_DEPTHS = (3, 6, 9, 12, 15)
-FOLDS = 5
-ROWS_PER_TASK = 50_000
-
 
 def fit_ready(rows: DataFrame, kind: str = "fraction") -> DataFrame:
     """Rows with a label and finite log features, plus the label on the fitting scale as ``z``."""
@@ -58,50 +50,3 @@ def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("shard",
     """The model's prediction for every row; only the key and the features are read."""
     scored = model.transform(rows.select(*keep, "features"))
     return scored.select(*keep, "prediction")
-
-
-def tune_grid(
-    train: DataFrame, seed: int = 42, folds: int = FOLDS, parallelism: int | None = None
-) -> tuple[DataFrame, PipelineModel]:
-    """(one row per candidate with cv_rmse and chosen, the winner refitted on all rows).
-
-    Scaling is fitted once on all training rows; folds are seeded by row key, so
-    repeated rows share a fold.  The loss is RMSE on the fitting scale.  Ties go
-    to the lower depth, then the lower rate: the grid is ordered that way and
-    the first best candidate wins.
-    """
-    ready = fit_ready(train)
-    prep = Pipeline(stages=preprocessing_stages()).fit(ready)
-    fold = F.pmod(F.xxhash64(F.lit(seed), "shard", "simulation_id"), F.lit(folds)).cast("int")
-    # Every candidate and fold reads the scaled rows at each tree level: keep what they need, in as
-    # few partitions as its size asks for, so that a level is a short job and candidates run side by side.
-    parts = -(-max(1, ready.count()) // ROWS_PER_TASK)
-    scaled = prep.transform(ready).select("scaled", "z", fold.alias("fold")).repartition(parts).persist()
-    parallelism = parallelism or train.sparkSession.sparkContext.defaultParallelism
-    gbt = boosted_trees(seed)
-    grid = ParamGridBuilder().addGrid(gbt.maxDepth, list(MAX_DEPTHS)).addGrid(gbt.stepSize, list(LEARNING_RATES)).build()
-    grid = sorted(grid, key=lambda p: (p[gbt.maxDepth], p[gbt.stepSize]))
-    evaluator = RegressionEvaluator(labelCol="z", predictionCol="z_hat", metricName="rmse")
-    cv = CrossValidator(
-        estimator=gbt,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=parallelism,
-        seed=seed,
-    )
-    fitted = cv.fit(scaled)
-    scaled.unpersist()
-    metrics = list(fitted.avgMetrics)
-    best = min(range(len(grid)), key=lambda i: (metrics[i], grid[i][gbt.maxDepth], grid[i][gbt.stepSize]))
-    spark = train.sparkSession
-    table = spark.createDataFrame(
-        [
-            (float(p[gbt.stepSize]), int(p[gbt.maxDepth]), float(metrics[i]), i == best)
-            for i, p in enumerate(grid)
-        ],
-        "learning_rate double, max_depth int, cv_rmse double, chosen boolean",
-    )
-    winner = PipelineModel(stages=[*prep.stages, fitted.bestModel, FromUnbounded(inputCol="z_hat", outputCol="prediction")])
-    return table, winner

@@ -210,7 +210,7 @@ def baseline_mode_one(rows: pd.DataFrame, coef: dict[str, np.ndarray]) -> np.nda
         f1, f2, g1, g2, p1, p2 = (coef[n][None, :] for n in COEFFICIENT_NAMES)
         total = np.zeros((len(rows), f1.shape[1]))
         first = None
-        for i in range(1, MAX_MODES + 1):
+        for i in range(1, int(rows["num_modes"].max()) + 1 if len(rows) else 2):
             n_i = rows[f"mode_{i}_N"].to_numpy(float)[:, None]
             mean_i = rows[f"mode_{i}_mean"].to_numpy(float)[:, None]
             sd_i = rows[f"mode_{i}_stdev"].to_numpy(float)[:, None]
@@ -275,6 +275,40 @@ def kalman_round(rows: DataFrame, ensemble: DataFrame, names: Sequence[str] = CO
     )
 
 
+CALIBRATED_SCHEMA = "sample_id int, iteration int, mae double, member int, name string, u double, value double"
+
+
+def calibrate_samples(rows: DataFrame, ensemble: DataFrame, iterations: int = 100, names: Sequence[str] = COEFFICIENT_NAMES) -> DataFrame:
+    """Every sample through all its rounds of scoring and updating, each sample in one task.
+
+    A sample has a set number of rows and members, so its task is bounded.  The result
+    holds two kinds of rows: the mean member error of each iteration, 0 (the prior) to
+    ``iterations``, and the final ensemble (member, name, u, value).  Samples without
+    rows give none.
+    """
+    ship_package(ensemble.sparkSession)
+
+    def run(key: tuple, ens: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:
+        columns = ["sample_id", "iteration", "mae", "member", "name", "u", "value"]
+        if ens.empty or data.empty:
+            return pd.DataFrame(columns=columns)
+        wide = ens.pivot(index="name", columns="member", values="u").loc[list(names)]
+        u, y = wide.to_numpy(float), data["label"].to_numpy(float)
+        out = []
+        for i in range(iterations + 1):
+            g = baseline_mode_one(data, dict(zip(names, np.exp(u))))
+            updated, mae = _eki_step(u, g, y)
+            out.append((key[0], i, float(np.nanmean(mae)) if np.isfinite(mae).any() else None, None, None, None, None))
+            u = updated if i < iterations else u
+        out += [
+            (key[0], None, None, m, n, u[i, j], math.exp(u[i, j])) for i, n in enumerate(names) for j, m in enumerate(wide.columns)
+        ]
+        return pd.DataFrame(out, columns=columns).astype({"iteration": "Int32", "member": "Int32"})
+
+    ens = ensemble.select("sample_id", "member", "name", "u")
+    return ens.groupBy("sample_id").cogroup(rows.select(*ROW_COLUMNS).groupBy("sample_id")).applyInPandas(run, CALIBRATED_SCHEMA)
+
+
 def pooled_parameters(ensemble: DataFrame) -> DataFrame:
     """Per name: the average over samples of exp(mean of u over the sample's members)."""
     per_sample = ensemble.groupBy("sample_id", "name").agg(F.exp(F.avg("u")).alias("m"))

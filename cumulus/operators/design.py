@@ -82,14 +82,14 @@ def with_vapor_ratio(designs: DataFrame, rh: float = 1.0) -> DataFrame:
     )
 
 
-def wide_inputs(decoded: DataFrame, max_modes: int = 4) -> DataFrame:
-    """Decoded designs as wide ``mode_{i}_{N,mean,stdev,kappa}`` columns."""
+def wide_inputs(decoded: DataFrame, max_modes: int = 4, keep: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Decoded designs as wide ``mode_{i}_{N,mean,stdev,kappa}`` columns, beside the columns ``keep``."""
     safe = [
         F.when(F.size(k) >= i, F.element_at(F.col(k), i)).alias(f"mode_{i}_{k}")
         for i in range(1, max_modes + 1)
         for k in MODE_INPUTS
     ]
-    return decoded.select("run_id", *safe, *AMBIENT_NAMES)
+    return decoded.select(*keep, *safe, *AMBIENT_NAMES)
 
 
 def param_names(num_modes: Column) -> Column:

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.functions.columns import MAX_MODES, nulls_for_nans
+from cumulus.functions.physics import with_baseline_activation
 from cumulus.operators import calibration as ops
 from cumulus.operators import runs as run_ops
 from cumulus.operators.sampling import repeated_subsample
 from cumulus.plans import sqltext as q
-from cumulus.plans.assembly import REPEATED_SUBSAMPLE_SQL, calibration_pool
+from cumulus.plans.assembly import REPEATED_SUBSAMPLE_SQL, calibration_pool, split_parts
 from cumulus.session import work_dir
 from cumulus.sources.runs import AMBIENT_INPUTS, mode_input_columns
 from cumulus.sources.tables import read_table, table_path
@@ -37,7 +38,11 @@ def sample_rows(
     spark: SparkSession, data_dir: str, k: int = SAMPLE_SIZE, samples: int = SAMPLES, seed: int = SEED
 ) -> DataFrame:
     """Each subsample's runs with their inputs, mode count and label, one row per (sample, run)."""
-    runs = read_table(spark, data_dir, "run_shards")
+    return rows_of_samples(read_table(spark, data_dir, "run_shards"), k, samples, seed)
+
+
+def rows_of_samples(runs: DataFrame, k: int = SAMPLE_SIZE, samples: int = SAMPLES, seed: int = SEED) -> DataFrame:
+    """Subsamples of valid one-mode runs with their inputs, mode count and label."""
     picks = repeated_subsample(calibration_pool(runs), ["shard", "simulation_id"], k=k, repeats=samples, seed=seed)
     cols = ["shard", "simulation_id", *mode_input_columns(MAX_MODES), *AMBIENT_INPUTS, run_ops.DEFAULT_LABEL]
     one_each = nulls_for_nans(runs.select(*cols).dropDuplicates(["shard", "simulation_id"]))
@@ -146,6 +151,65 @@ def pooled_parameters(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ops.pooled_parameters(final)
 
 
+# --- calibration on training runs, and its test on held-out ones -----------------
+
+
+def calibrate_fast(
+    spark: SparkSession,
+    data_dir: str,
+    samples: int = SAMPLES,
+    members: int = MEMBERS,
+    iterations: int = ITERATIONS,
+    k: int = SAMPLE_SIZE,
+    seed: int = SEED,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The six coefficients calibrated on training runs; every sample goes through all its rounds in one task.
+
+    The error trace and the final ensembles are written.  Without any one-mode training
+    run there are no coefficients.
+    """
+    train, _ = split_parts(spark, data_dir, 0.8, seed)
+    return calibrate_runs(train, prior_ensemble(spark, data_dir, samples, members, seed), samples, iterations, k, seed, out_dir)
+
+
+def calibrate_runs(
+    runs: DataFrame, prior: DataFrame, samples: int, iterations: int, k: int, seed: int, out_dir: str | None = None
+) -> DataFrame:
+    """Pooled coefficients of ``runs``, with trace and ensembles written under ``out_dir``."""
+    spark = runs.sparkSession
+    root = out_dir or work_dir(spark, "calibration")
+    found = ops.calibrate_samples(rows_of_samples(runs, k, samples, seed), prior, iterations)
+    found.write.mode("overwrite").parquet(f"{root}/samples")
+    found = spark.read.schema(ops.CALIBRATED_SCHEMA).parquet(f"{root}/samples")
+    found.where("name is null").select("sample_id", "iteration", "mae").write.mode("overwrite").parquet(f"{root}/trace")
+    return ops.pooled_parameters(found.where("name is not null"))
+
+
+def evaluate_calibration(spark: SparkSession, data_dir: str, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
+    """Held-out runs of every mode count under the default and the calibrated coefficients.
+
+    Both errors per mode count are written.  Without a calibration the calibrated
+    fraction is null.
+    """
+    root = out_dir or work_dir(spark, "calibration-test")
+    train, test = split_parts(spark, data_dir, 0.8, seed)
+    prior = prior_ensemble(spark, data_dir, seed=seed)
+    pooled = calibrate_runs(train, prior, SAMPLES, ITERATIONS, SAMPLE_SIZE, seed, f"{root}/calibration")
+    coefficients = {r["name"]: r["value"] for r in pooled.collect()}
+    rows = run_ops.with_mode_count(nulls_for_nans(run_ops.valid_runs(test))).withColumnRenamed(run_ops.DEFAULT_LABEL, "truth")
+    out = rows.where("truth is not null")
+    for name, chosen in (("baseline", None), ("calibrated", coefficients)):
+        scored = with_baseline_activation(out, coefficients=chosen)
+        value = F.col("_arg_frac_1") if chosen is None or chosen else F.lit(None).cast("double")
+        out = scored.select(*out.columns, value.alias(name))
+    out.select("shard", "simulation_id", "num_modes", "truth", "baseline", "calibrated").write.mode("overwrite").parquet(f"{root}/rows")
+    out = spark.read.parquet(f"{root}/rows")
+    errors = [F.sqrt(F.avg(F.pow(F.col(c) - F.col("truth"), 2))).alias(f"{c}_rmse") for c in ("baseline", "calibrated")]
+    out.groupBy("num_modes").agg(F.count(F.lit(1)).alias("rows"), *errors).write.mode("overwrite").parquet(f"{root}/report")
+    return out
+
+
 # --- reference SQL of the prior draws, scoring and member errors -----------------
 
 PRIOR_ENSEMBLE_SQL = (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cumulus.functions.columns import MAX_MODES, MODE_INPUTS, modes_in, nan_to_null, nulls_for_nans
 from cumulus.functions.physics import with_baseline_activation
-from cumulus.ml import trees
+from cumulus.ml import emulator, trees
 from cumulus.ml.features import apply_scaling, fit_scaling, from_unbounded, log_features, to_unbounded
 from cumulus.operators import runs as run_ops
 from cumulus.operators import scoring
@@ -126,14 +126,19 @@ def held_out_pairs(test: DataFrame, predicted: DataFrame) -> DataFrame:
     return test.select(*keep, "label").join(predicted.dropDuplicates(keep), keep)
 
 
+# Tuning grid: learning rates evenly spaced in log scale over [0.05, 1], and tree depths.
+LEARNING_RATES = tuple(0.05 * 20.0 ** (i / 5) for i in range(6))
+MAX_DEPTHS = (3, 6, 9, 12, 15)
+FOLDS = 5
+
+
 def tune_grid(
     spark: SparkSession, data_dir: str, num_modes: int = DEFAULT_MODES, seed: int = SEED, out_dir: str | None = None
 ) -> DataFrame:
-    """Cross-validated RMSE of every (learning rate, depth) candidate; the winner is refitted and saved."""
+    """Cross-validated RMSE of every (learning rate, depth) candidate; the winner, fitted on all rows, is saved."""
     train, _ = split_training_rows(spark, data_dir, num_modes, seed)
-    table, winner = trees.tune_grid(train, seed)
-    target = out_dir or work_dir(spark, "tuned-trees")
-    winner.write().overwrite().save(f"{target}/model")
+    table, winner = emulator.tune_trees(emulator.fitting_rows(train), LEARNING_RATES, MAX_DEPTHS, FOLDS, seed)
+    winner.save(f"{out_dir or work_dir(spark, 'tuned-trees')}/model")
     return table
 
 
@@ -162,25 +167,40 @@ def modes_of(model: PipelineModel) -> int:
     return (len(scaler.mean) - len(AMBIENT_INPUTS)) // len(MODE_INPUTS)
 
 
+def scorable(runs: DataFrame) -> DataFrame:
+    """Valid wide run rows with what emulators read: mode count, features, and the baseline's fractions as extra."""
+    rows = run_ops.with_mode_count(run_ops.valid_runs(runs))
+    rows = rows.withColumn("features", run_ops.feature_vector(rows.columns))
+    scored = with_baseline_activation(nulls_for_nans(rows))
+    return scored.select(*rows.columns, F.col("_arg_frac_1").alias("baseline"), scoring.mode_fractions(scored.columns).alias("extra"))
+
+
 def predict_rows(
-    runs: DataFrame, model: PipelineModel | None = None, via_peak: bool = False, keep: Sequence[str] = ("shard", "simulation_id")
+    runs: DataFrame,
+    model: PipelineModel | emulator.Emulator | None = None,
+    via_peak: bool = False,
+    keep: Sequence[str] = ("shard", "simulation_id"),
 ) -> DataFrame:
     """A prediction for every valid row of ``runs`` (wide run rows), beside the columns ``keep``.
 
     Without a model the prediction is the baseline's mode-1 fraction.  With
     ``via_peak`` the model predicts the peak supersaturation, which the baseline
-    turns into a mode-1 fraction.  Rows of another mode count than the model's get
-    null.  The label is never read.
+    turns into a mode-1 fraction.  Rows of a mode count that the model was not fitted
+    for get null.  The label is never read.
     """
     if model is None:
         return scoring.mode_one_prediction(runs, label=None, keep=keep).select(*keep, "prediction")
-    modes = modes_of(model)
-    rows = run_ops.with_mode_count(run_ops.valid_runs(runs))
-    own = F.col("num_modes") == modes
-    # The pipeline needs vectors of one length, also in rows that it can't score.
-    blank = F.array_repeat(F.lit(float("nan")), modes * len(MODE_INPUTS) + len(AMBIENT_INPUTS))
-    features = F.when(own, run_ops.feature_vector(rows.columns)).otherwise(blank)
-    predicted = model.transform(rows.withColumn("features", features)).withColumn("_value", F.when(own, F.col("prediction")))
+    if isinstance(model, emulator.Emulator):
+        rows = scorable(runs)
+        predicted = model.transform(rows).withColumnRenamed("prediction", "_value")
+    else:
+        modes = modes_of(model)
+        rows = run_ops.with_mode_count(run_ops.valid_runs(runs))
+        own = F.col("num_modes") == modes
+        # The pipeline needs vectors of one length, also in rows that it can't score.
+        blank = F.array_repeat(F.lit(float("nan")), modes * len(MODE_INPUTS) + len(AMBIENT_INPUTS))
+        features = F.when(own, run_ops.feature_vector(rows.columns)).otherwise(blank)
+        predicted = model.transform(rows.withColumn("features", features)).withColumn("_value", F.when(own, F.col("prediction")))
     if not via_peak:
         return predicted.select(*keep, F.col("_value").alias("prediction"))
     scored = with_baseline_activation(nulls_for_nans(predicted.select(*rows.columns, "_value")), peak="_value")
@@ -235,14 +255,14 @@ def accuracy_report(
 
 
 def compare_profiles(
-    spark: SparkSession, data_dir: str, models: list[tuple[str, PipelineModel, bool]] | None = None
+    spark: SparkSession, data_dir: str, models: list[tuple[str, PipelineModel | emulator.Emulator, bool]] | None = None
 ) -> DataFrame:
     """Stored fraction, baseline and each model along every one-variable sweep, against the swept input."""
     runs = read_table(spark, data_dir, "run_shards")
     sweeps = read_table(spark, data_dir, "sweeps").select(
         "profile", "axis", F.concat("profile", F.lit(".csv")).alias("shard")
     )
-    rows = run_ops.valid_runs(runs).join(F.broadcast(sweeps), "shard")
+    rows = run_ops.valid_runs(runs).join(sweeps, "shard")
     inputs = [*mode_input_columns(modes_in(runs.columns)), *AMBIENT_INPUTS]
     x = F.lit(None).cast("double")
     for c in inputs:
@@ -285,29 +305,7 @@ COMPARE_PROFILES_SQL = (
 )
 
 
-# --- custom learners ----------------------------------------------------------
-
-
-def scaled_sets(
-    spark: SparkSession, data_dir: str, num_modes: int = DEFAULT_MODES, seed: int = SEED
-) -> tuple[DataFrame, DataFrame, list[float], list[float]]:
-    """(train, test, means, sds): rows with scaled log features ``x``; train rows also carry ``z``."""
-    train, test = split_training_rows(spark, data_dir, num_modes, seed)
-    train = trees.fit_ready(train)
-    means, sds = fit_scaling(train.withColumn("features", log_features(F.col("features"))))
-    x = apply_scaling(log_features(F.col("features")), means, sds).alias("x")
-    return (
-        train.select("shard", "simulation_id", "label", "z", x),
-        test.select("shard", "simulation_id", "label", x),
-        means,
-        sds,
-    )
-
-
-def _save_scaling(spark: SparkSession, path: str, means: list[float], sds: list[float]) -> None:
-    spark.createDataFrame([(i, m, s) for i, (m, s) in enumerate(zip(means, sds))], "pos int, mean double, sd double").write.mode(
-        "overwrite"
-    ).parquet(path)
+# --- network and Gaussian process ------------------------------------------------
 
 
 def fit_network(
@@ -315,39 +313,28 @@ def fit_network(
     data_dir: str,
     num_modes: int = DEFAULT_MODES,
     epochs: int = 2000,
-    batch: int = 1000,
     seed: int = SEED,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Held-out rows with their label and the network's prediction; weights and scaling are saved."""
-    from cumulus.ml import network
-
-    train, test, means, sds = scaled_sets(spark, data_dir, num_modes, seed)
-    n_in = len(means)
-    weights = network.train_network(train, n_in, epochs=epochs, batch=batch, seed=seed)
-    target = out_dir or work_dir(spark, "network")
-    spark.createDataFrame([(n_in, weights.tolist())], "inputs int, weights array<double>").write.mode("overwrite").parquet(
-        f"{target}/weights"
-    )
-    _save_scaling(spark, f"{target}/scaling", means, sds)
-    scored = network.score_network(test.select("shard", "simulation_id", "x"), weights, n_in)
-    predicted = scored.select("shard", "simulation_id", from_unbounded(F.col("z_hat")).alias("prediction"))
-    return held_out_pairs(test, predicted)
+    """Held-out rows with their label and the network's prediction; the network is saved with its scaling."""
+    train, test = split_training_rows(spark, data_dir, num_modes, seed)
+    fitted = emulator.fit_networks(emulator.fitting_rows(train), epochs=epochs, seed=seed)["network"]
+    return save_and_score(fitted, test, f"{out_dir or work_dir(spark, 'network')}/model")
 
 
 def fit_gaussian_process(
     spark: SparkSession, data_dir: str, num_modes: int = DEFAULT_MODES, seed: int = SEED, out_dir: str | None = None
 ) -> DataFrame:
-    """Held-out rows with their label and the expert committee's prediction; experts are saved."""
-    from cumulus.ml import gaussian
+    """Held-out rows with their label and the expert committee's prediction; the experts are saved."""
+    train, test = split_training_rows(spark, data_dir, num_modes, seed)
+    fitted = emulator.fit_gaussian_process(emulator.fitting_rows(train), seed)
+    return save_and_score(fitted, test, f"{out_dir or work_dir(spark, 'gaussian-process')}/model")
+
 
-    train, test, means, sds = scaled_sets(spark, data_dir, num_modes, seed)
-    target = out_dir or work_dir(spark, "gaussian-process")
-    gaussian.fit_committee(train, seed).write.mode("overwrite").parquet(f"{target}/experts")
-    _save_scaling(spark, f"{target}/scaling", means, sds)
-    scored = gaussian.score_committee(test.select("shard", "simulation_id", "x"), f"{target}/experts", len(means))
-    predicted = scored.select("shard", "simulation_id", from_unbounded(F.col("z_hat")).alias("prediction"))
-    return held_out_pairs(test, predicted)
+def save_and_score(fitted: emulator.Emulator, test: DataFrame, path: str) -> DataFrame:
+    """The saved and reloaded emulator's prediction beside each row's label."""
+    fitted.save(path)
+    return emulator.Emulator.load(path).transform(test).select("shard", "simulation_id", "label", "prediction")
 
 
 def train_activation_emulators(
@@ -355,17 +342,20 @@ def train_activation_emulators(
 ) -> DataFrame:
     """Fits, tunes and saves every emulator; one row per model with its held-out RMSE and the mean predictor's."""
     root = out_dir or work_dir(spark, "emulators")
-    results = {
-        "boosted_trees": fit_boosted_trees(spark, data_dir, num_modes, seed, out_dir=f"{root}/boosted_trees"),
-        "network": fit_network(spark, data_dir, num_modes, seed=seed, out_dir=f"{root}/network"),
-        "gaussian_process": fit_gaussian_process(spark, data_dir, num_modes, seed, out_dir=f"{root}/gaussian_process"),
+    train, test = split_training_rows(spark, data_dir, num_modes, seed)
+    rows = emulator.fitting_rows(train)
+    tuning, tuned = emulator.tune_trees(rows, LEARNING_RATES, MAX_DEPTHS, FOLDS, seed)
+    tuning.write.mode("overwrite").parquet(f"{root}/tuning")
+    fitted = {
+        "boosted_trees": emulator.fit_trees(rows, seed=seed),
+        "tuned_trees": tuned,
+        "network": emulator.fit_networks(rows, seed=seed)["network"],
+        "gaussian_process": emulator.fit_gaussian_process(rows, seed),
     }
-    tune_grid(spark, data_dir, num_modes, seed, out_dir=f"{root}/tuned_trees")
-    train, _ = split_training_rows(spark, data_dir, num_modes, seed)
     mean_label = F.lit(train.agg(F.avg("label")).first()[0]).cast("double")
     out = None
-    for name, pairs in results.items():
-        part = pairs.agg(
+    for name, model in fitted.items():
+        part = save_and_score(model, test, f"{root}/{name}").agg(
             F.count(F.lit(1)).alias("test_rows"),
             F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).alias("rmse"),
             F.sqrt(F.avg(F.pow(mean_label - F.col("label"), 2))).alias("mean_rmse"),

@@ -1,6 +1,6 @@
-"""Streaming jobs: shard ingestion and the online peak monitor.
+"""Streaming jobs: shard ingestion, the online peak monitor and campaign progress.
 
-Both read their input folder as a stream, run until all available input is
+All read their input folder as a stream, run until all available input is
 consumed (``availableNow``), and return the sink read back.  Their checkpoints
 sit beside the sinks under the job's folder, so running the job again with the
 same ``out_dir`` resumes where it stopped.
@@ -17,7 +17,7 @@ from cumulus.plans.steps import _TRUNCATE_CTES
 from cumulus.session import ship_package, work_dir
 from cumulus.sources.runs import run_schema
 from cumulus.sources.tables import read_table, read_table_stream
-from cumulus.streaming import ingest, monitor
+from cumulus.streaming import ingest, monitor, progress
 
 # The stream's final table equals the shards appended in (written_at, shard) order.
 INGEST_STREAM_SQL = APPEND_RUNS_SQL
@@ -60,3 +60,27 @@ def peak_monitor(spark: SparkSession, data_dir: str, patience: int | None = 5, o
     )
     query.awaitTermination()
     return spark.read.schema(monitor.OUTPUT_SCHEMA).parquet(f"{root}/peaks")
+
+
+CAMPAIGN_PROGRESS_SQL = (
+    "WITH d AS (SELECT DISTINCT campaign, run_id FROM designs), "
+    "o AS (SELECT run_id, bool_or(error IS NOT NULL) AS failed FROM run_outcomes GROUP BY run_id) "
+    "SELECT campaign, count(*) AS planned, count(*) FILTER (failed = false) AS succeeded, "
+    "count(*) FILTER (failed) AS failed, count(*) FILTER (failed IS NULL) AS pending "
+    "FROM d LEFT JOIN o USING (run_id) GROUP BY campaign"
+)
+
+
+def campaign_progress(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """How many planned runs of each campaign succeeded, failed or are still to come, as outcomes arrive.
+
+    The inputs of failed runs are written apart, under ``failed_runs``.
+    """
+    root = out_dir or work_dir(spark, "campaign-progress")
+    designs = read_table(spark, data_dir, "designs")
+    schema = read_table(spark, data_dir, "run_outcomes").schema
+    outcomes = read_table_stream(spark, data_dir, "run_outcomes", schema, max_files_per_trigger)
+    progress.follow_campaigns(outcomes, designs, f"{root}/progress", f"{root}/checkpoint").awaitTermination()
+    return progress.campaign_counts(designs, f"{root}/progress")

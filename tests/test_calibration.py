@@ -54,3 +54,15 @@ def test_short_calibration_lowers_error(spark, data_root_dir, tmp_path):
     assert by_iter[4] < by_iter[0]
     pooled = ops.pooled_parameters(final).collect()
     assert len(pooled) == 6 and all(r["value"] > 0 for r in pooled)
+
+
+def test_whole_calibration_in_one_task_matches_rounds(spark, data_root_dir, tmp_path):
+    folder = f"{data_root_dir}/sf0.001"
+    rows = plan.sample_rows(spark, folder, k=20, samples=2, seed=1)
+    ens = ops.prior_ensemble(spark.read.parquet(f"{folder}/priors.parquet"), samples=2, members=8, seed=1)
+    found = ops.calibrate_samples(rows, ens, 2).toPandas()
+    expected = ops.kalman_round(rows, ops.kalman_round(rows, ens)).toPandas().set_index(["sample_id", "member", "name"])["u"].sort_index()
+    final = found[found["name"].notna()].set_index(["sample_id", "member", "name"])["u"].sort_index()
+    assert np.allclose(final, expected)
+    assert sorted(zip(*found[found["name"].isna()][["sample_id", "iteration"]].to_numpy().T)) == [(s, i) for s in (1, 2) for i in range(3)]
+    assert ops.calibrate_samples(rows.limit(0), ens, 2).count() == 0

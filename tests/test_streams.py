@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cumulus.operators import runs as run_ops
 from cumulus.operators import series
+from cumulus.plans import streams
 from cumulus.sources.runs import run_schema
 from cumulus.streaming import ingest, monitor
 
@@ -128,3 +129,23 @@ def test_peak_monitor_resumes_after_restart(spark, data_root_dir, tmp_path):
     expected = series.run_peak_summary(steps, designs).join(fired, "run_id", "left_semi")
     assert got.count() == got.select("run_id").distinct().count()
     assert _multiset(got) == _multiset(expected.select(*monitor.OUTPUT_SCHEMA.fieldNames()))
+
+
+def test_campaign_counts_ignore_arrival_order_and_restarts(spark, tmp_path):
+    # Invented designs and outcomes, with repeats, an unknown run and an empty error text.
+    data = tmp_path / "tables"
+    runs = [(1, "a"), (2, "a"), (2, "a"), (3, "a "), (4, "b"), (5, "b")]
+    params = [1e8, 1e-7, 1.5, 0.5, 1.0, 280.0, 9e4]
+    spark.createDataFrame([(r, c, 1, params, False) for r, c in runs], "run_id long, campaign string, num_modes int, params array<double>, log_units boolean").write.parquet(f"{data}/designs.parquet")
+    batches = [[(1, None), (4, "")], [(1, None), (9, None)], [(2, "stopped"), (4, "")]]
+    schema = "run_id long, error string"
+    expected = {("a", 2, 1, 1, 0), ("a ", 1, 0, 0, 1), ("b", 2, 0, 1, 1)}
+    for n, order in enumerate([[0, 1, 2], [2, 1, 0]]):
+        folder = tmp_path / f"in{n}"
+        spark.read.parquet(f"{data}/designs.parquet").write.parquet(f"{folder}/designs.parquet")
+        for i in order:
+            spark.createDataFrame(batches[i], schema).coalesce(1).write.mode("append").parquet(f"{folder}/run_outcomes.parquet")
+            out = streams.campaign_progress(spark, str(folder), out_dir=str(tmp_path / f"out{n}"), max_files_per_trigger=1)
+        assert {tuple(r) for r in out.collect()} == expected
+        failed = spark.read.parquet(f"{tmp_path}/out{n}/progress/failed_runs").collect()
+        assert {(r["run_id"], r["error"]) for r in failed} == {(2, "stopped"), (4, "")} and len(failed) == 2
