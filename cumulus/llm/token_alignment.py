@@ -9,6 +9,7 @@ are summed per pair; the postings then carry each pair's score back to its docum
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
@@ -109,6 +110,12 @@ class Tokens:
         }
 
 
+@functools.lru_cache(maxsize=1)
+def _tokens(first: bytes, second: bytes) -> Tokens:
+    """The tokenizers of this process: making them takes seconds, so tasks share them."""
+    return Tokens(first, second)
+
+
 def bitmap(places: np.ndarray, size: int) -> bytes:
     """A set of places below ``size``, as a list if that is shorter, else as bits."""
     if 4 * len(places) <= size // 8:
@@ -180,7 +187,7 @@ def build_index(docs: DataFrame, first_path: str, second_path: str, key: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        yield from _indexed(batches, Tokens(*shared.value))
+        yield from _indexed(batches, _tokens(*shared.value))
 
     slim = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     folder = f"{work_dir(spark, 'token-alignment')}/index"
