@@ -2,24 +2,27 @@
 
 Randomness comes from hashing the row's content (or key) with the seed, so the
 same seed gives the same choice however the data is partitioned.  Exact global
-positions never use an unpartitioned window: rows are spread over a fixed number
-of buckets in sort order, each bucket is ranked on its own, and a broadcast
-table of per-bucket offsets (one row per bucket, a fixed bound) turns local
-ranks into global ones.
+positions never use an unpartitioned window: rows are cut into sorted ranges, and
+the ranges' sizes turn places within a range into global ranks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml.feature import Bucketizer
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cumulus.session import work_dir
+
 UNIT_BITS = 52
 DEFAULT_BUCKETS = 1 << 14
 COPY_CHUNK = 100_000
 ROWS_PER_BUCKET = 1_000_000
+RANKED_TIMES = 64
+TASK_ROW_BITS = 33
 
 
 def seeded_uniform(seed: int, *cols: Column | str) -> Column:
@@ -42,22 +45,6 @@ def keyed_uniform(seed: int, *cols: Column | str) -> Column:
     return (bits + F.lit(0.5)) / F.lit(float(1 << UNIT_BITS))
 
 
-def exclusive_positions(df: DataFrame, bucket: Column, order: Sequence[Column], weight: Column | None = None) -> DataFrame:
-    """Adds ``_pos``: the total weight of all rows before this one in (bucket, order) order.
-
-    ``bucket`` must be non-decreasing in ``order`` and take a bounded number of
-    values; the per-bucket offsets are broadcast.
-    """
-    staged = df.withColumn("_bkt", bucket).withColumn("_w", F.lit(1) if weight is None else weight)
-    w_in = Window.partitionBy("_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = staged.withColumn("_before", F.coalesce(F.sum("_w").over(w_in), F.lit(0)))
-    totals = staged.groupBy("_bkt").agg(F.sum("_w").alias("_btot"))
-    w_b = Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_bkt", F.coalesce(F.sum("_btot").over(w_b), F.lit(0)).alias("_boff"))
-    out = local.join(F.broadcast(offsets), "_bkt")
-    return out.withColumn("_pos", (F.col("_boff") + F.col("_before")).cast("long")).drop("_boff", "_before", "_w", "_bkt")
-
-
 def _count(df: DataFrame) -> int:
     """The row count, a single number brought to the driver."""
     return int(df.count())
@@ -112,54 +99,52 @@ def exact_split(df: DataFrame, fraction: float = 0.8, seed: int = 42, buckets: i
 
 
 def repeated_subsample(
-    pool: DataFrame, key: Sequence[str], k: int = 200, repeats: int = 100, seed: int = 42, margin: float = 4.0
+    pool: DataFrame, key: Sequence[str], k: int = 200, repeats: int = 100, seed: int = 42, ranked_times: int = RANKED_TIMES
 ) -> DataFrame:
     """``repeats`` independent samples of exactly min(k, pool size) distinct keys each.
 
-    Every (sample, key) pair gets a seeded uniform; a sample takes its k
-    smallest.  Only pairs below a cut-off expected to keep about ``margin * k``
-    per sample are shuffled.  Should any sample keep fewer than k, the cut-off
-    is widened for all samples and the draw repeated, which leaves the choice
-    unchanged (the k smallest uniforms are the same) and keeps every sample's
-    group near ``margin * k`` rows.
+    From a pool of at most ``ranked_times`` * k keys a sample takes the k smallest of its
+    own seeded uniforms.  From a larger one it draws k distinct positions, which are then
+    looked up among the ranked keys, so that the work grows with the pool plus the samples
+    and not with their product.
     """
     key = list(key)
+    spark = pool.sparkSession
     keys = pool.select(*key).distinct()
     n = _count(keys)
-    need = min(k, n)
+    if n > ranked_times * k:
+
+        def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for i in batch["id"]:
+                    places = np.random.default_rng([seed, i]).choice(n, k, replace=False)
+                    yield pd.DataFrame({"sample_id": i, "rank": places})
+
+        drawn = spark.range(1, repeats + 1).mapInPandas(draw, "sample_id int, rank long")
+        return exact_rank(keys, *key).join(drawn, "rank").select("sample_id", *key)
     pairs = keys.select("*", F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("sample_id"))
-    pairs = pairs.withColumn("_u", keyed_uniform(seed, F.col("sample_id"), *key))
-    cut = min(1.0, (margin * k + 64.0) / max(n, 1))
-    while True:
-        candidates = pairs.where(F.col("_u") < F.lit(cut))
-        if cut >= 1.0 or need == 0:
-            break
-        complete = (
-            candidates.groupBy("sample_id").agg(F.count(F.lit(1)).alias("_got"))
-            .where(F.col("_got") >= F.lit(need)).count()
-        )
-        if complete == repeats:
-            break
-        cut = min(1.0, cut * 4.0)
-    w = Window.partitionBy("sample_id").orderBy("_u", *key)
-    ranked = candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.lit(k))
+    w = Window.partitionBy("sample_id").orderBy(keyed_uniform(seed, F.col("sample_id"), *key), *key)
+    ranked = pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.lit(k))
     return ranked.select(F.col("sample_id").cast("int").alias("sample_id"), *key)
 
 
-def exact_rank(df: DataFrame, order_col: str, buckets: int = 1024, rel_error: float = 1e-4) -> DataFrame:
-    """Adds ``rank`` (0-based) of each row by ``order_col`` and ``n``, the row count.
+def exact_rank(df: DataFrame, *order: str) -> DataFrame:
+    """Adds ``rank`` (0-based) of each row by ``order`` and ``n``, the row count.
 
-    Bucket edges come from approximate quantiles (a bounded list on the driver);
-    they only need to be monotone, so the double precision of the edges does not
-    affect exactness.
+    Rows are cut into sorted ranges once and written with their place in their range.
+    The ranges' sizes, one number each, turn places into ranks.
     """
-    n = _count(df)
-    # Enough buckets that none holds more than about a million rows.
-    buckets = max(buckets, -(-n // ROWS_PER_BUCKET))
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = df.select(F.col(order_col).cast("double").alias("_x")).approxQuantile("_x", probs, rel_error)
-    splits = [float("-inf"), *sorted(set(edges)), float("inf")]
-    staged = df.withColumn("_x", F.col(order_col).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_x", outputCol="_b").transform(staged)
-    placed = exclusive_positions(bucketed, F.col("_b").cast("int"), [F.col(order_col)])
-    return placed.withColumnRenamed("_pos", "rank").withColumn("n", F.lit(n).cast("long")).drop("_x", "_b")
+    spark = df.sparkSession
+    folder = f"{work_dir(spark, 'ranks')}/ranges"
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged.withColumn("_place", F.monotonically_increasing_id()).write.parquet(folder)
+    # The upper bits of such an id are the task's number, the lower ones count its rows.
+    stored = spark.read.parquet(folder).withColumn("_range", F.shiftright("_place", TASK_ROW_BITS))
+    sizes = {r["_range"]: r["count"] for r in stored.groupBy("_range").count().collect()}
+    starts, n = [], 0
+    for part in sorted(sizes):
+        starts.append((part, n))
+        n += sizes[part]
+    offsets = F.broadcast(spark.createDataFrame(starts, "_range long, _start long"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << TASK_ROW_BITS) - 1))
+    return stored.join(offsets, "_range").select(*df.columns, (F.col("_start") + place).alias("rank"), F.lit(n).cast("long").alias("n"))

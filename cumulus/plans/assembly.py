@@ -124,14 +124,19 @@ APPEND_RUNS_SQL = (
 def append_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shards appended one batch at a time, in order of write time then name, with ids shifted past the target's.
 
-    Only the shard list (one row per shard) reaches the driver; each batch is
-    one filtered scan and one append.
+    One pass gives every shard's size and largest id, and one lays the rows out by shard,
+    so that each append reads only its own rows.  One row per shard reaches the driver.
     """
     runs = stored_runs(spark, data_dir)
-    order = runs.groupBy("shard").agg(F.min("written_at").alias("wa")).orderBy("wa", "shard").collect()
-    target = f"{out_dir or work_dir(spark, 'appended-runs')}/runs"
-    batches = (runs.where(F.col("shard") == F.lit(r["shard"])) for r in order)
-    append_batches(spark, batches, target)
+    facts = [F.min("written_at").alias("wa"), F.count(F.lit(1)).alias("n"), F.max("simulation_id").alias("largest")]
+    order = runs.groupBy("shard").agg(*facts).orderBy("wa", "shard").collect()
+    root = out_dir or work_dir(spark, "appended-runs")
+    target, staged = f"{root}/runs", f"{root}/by_shard"
+    numbers = spark.createDataFrame([(r["shard"], i) for i, r in enumerate(order)], "shard string, batch int")
+    runs.join(numbers, "shard").write.mode("overwrite").partitionBy("batch").parquet(staged)
+    by_shard = spark.read.parquet(staged)
+    batches = (by_shard.where(F.col("batch") == i).select(*runs.columns) for i in range(len(order)))
+    append_batches(spark, batches, target, stats=[(r["n"], r["largest"]) for r in order])
     return spark.read.schema(runs.schema).parquet(target)
 
 

@@ -75,11 +75,10 @@ def assign_shards(spark: SparkSession, data_dir: str, k: int = ASSIGN_SHARDS_K,
     """Contiguous worker batches of the design by run id; the design is written partitioned by batch."""
     # Repeated design rows are copies: each run is planned, and written, once.
     designs = read_table(spark, data_dir, "designs").dropDuplicates(["run_id"])
-    ranked = exact_rank(designs.select("run_id"), "run_id")
-    shards = ranked.select("run_id", ops.shard_of_rank(F.col("rank"), F.col("n"), k).alias("shard"))
+    ranked = exact_rank(designs, "run_id")
+    placed = ranked.withColumn("shard", ops.shard_of_rank(F.col("rank"), F.col("n"), k)).drop("rank", "n")
     target = out_dir or work_dir(spark, "design-shards")
-    # One file per batch: each worker batch is read as a unit.
-    placed = designs.join(shards, "run_id").repartition("shard")
+    # Rows come in ranges of run ids, so a batch fills one file, or two where a range ends.
     placed.write.mode("overwrite").partitionBy("shard").parquet(f"{target}/designs")
     return spark.read.parquet(f"{target}/designs").select("run_id", "shard")
 

@@ -191,13 +191,16 @@ def append_runs(
     batches: Iterable[DataFrame],
     target: str,
     id_col: str = "simulation_id",
+    stats: Iterable[tuple[int, int | None]] | None = None,
 ) -> int:
     """Append batches to a Parquet target, shifting each batch's ids past the target's largest.
 
     A missing target is created; an empty batch leaves the target unchanged.  Each
     batch is one append job.  Returns the number of batches appended.  One writer
-    at a time is assumed.
+    at a time is assumed.  ``stats`` gives each batch's rows and largest id where they
+    are known, which saves a pass over the batch.
     """
+    known = iter(stats) if stats is not None else None
     appended = 0
     current: int | None = None
     first = True
@@ -205,13 +208,13 @@ def append_runs(
         if first:
             current = _target_max_id(spark, target, id_col, batch.schema)
             first = False
-        stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max(id_col).alias("m")).collect()[0]
-        if stats["n"] == 0:
+        n, largest = next(known) if known else batch.agg(F.count(F.lit(1)), F.max(id_col)).first()
+        if n == 0:
             continue
         offset = 0 if current is None else current + 1
         shifted = batch.withColumn(id_col, F.col(id_col) + F.lit(offset))
         shifted.select(*batch.columns).write.mode("append").parquet(target)
-        if stats["m"] is not None:
-            current = max(current if current is not None else -1, stats["m"] + offset)
+        if largest is not None:
+            current = max(current if current is not None else -1, largest + offset)
         appended += 1
     return appended

@@ -54,9 +54,20 @@ def test_repeated_subsample_exact(spark):
     assert small.count() == 2 * min(10, n)
 
 
+def test_subsamples_of_a_large_pool(spark):
+    pool = spark.range(3000).selectExpr("concat('s', id % 7) AS shard", "id AS simulation_id")
+    out = repeated_subsample(pool.unionAll(pool), ["shard", "simulation_id"], k=40, repeats=60, seed=3, ranked_times=2)
+    again = repeated_subsample(pool.repartition(5), ["shard", "simulation_id"], k=40, repeats=60, seed=3, ranked_times=2)
+    assert _multiset(out) == _multiset(again)
+    rows = out.toPandas()
+    assert len(rows) == len(rows.drop_duplicates()) == 60 * 40 and (rows.groupby("sample_id").size() == 40).all()
+    # Draws are spread evenly: the mean of 2400 ids lies near the pool's.
+    assert abs(rows["simulation_id"].mean() - 1499.5) < 90
+
+
 def test_exact_rank_and_batches(spark):
     ids = spark.createDataFrame([(i * 3 + (i % 5),) for i in range(500)], "run_id long")
-    ranked = exact_rank(ids, "run_id", buckets=16)
+    ranked = exact_rank(ids.repartition(5), "run_id")
     rows = sorted((r["run_id"], r["rank"], r["n"]) for r in ranked.collect())
     assert [r[1] for r in rows] == list(range(500))
     assert all(r[2] == 500 for r in rows)
