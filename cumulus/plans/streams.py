@@ -45,6 +45,7 @@ PEAK_MONITOR_SQL = (
 def peak_monitor(spark: SparkSession, data_dir: str, patience: int | None = 5, out_dir: str | None = None) -> DataFrame:
     """Each run's peak row, emitted once by the streaming monitor when the run's stop rule fires."""
     ship_package(spark)
+    monitor.keep_state_by_key(spark)
     root = out_dir or work_dir(spark, "peak-monitor")
     steps_schema = read_table(spark, data_dir, "parcel_steps").schema
     steps = read_table_stream(spark, data_dir, "parcel_steps", steps_schema)

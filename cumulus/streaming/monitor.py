@@ -1,26 +1,23 @@
 """Online peak detection: emit each run's peak row once, when its stop rule fires.
 
-Steps of a run may arrive in any order and more than once.  Per run the state
-keeps the running peak over the contiguous prefix of steps seen so far (the
-peak value, the first step reaching it and the best whole row) plus the steps
-that arrived ahead of a gap.  Steps are consumed in order as soon as the prefix
-is contiguous, so the buffer only holds steps waiting for a missing one.  When
-a consumed step stops the run (time past the limit, checked first, or a
-positive peak first reached ``patience`` steps earlier) the best row is
-emitted and the state becomes a small "done" marker that ignores later steps.
-No row is too late: there is no watermark, so files may come in any order.  For
-the same reason the markers stay, a few bytes per run.
+Steps of a run may arrive in any order and more than once.  A run is judged in step
+order: a step is used as soon as all before it have come, and one that comes ahead of a
+gap waits in the run's state, each under its own key.  So a micro-batch writes the few
+numbers that sum up the run so far, and only those of its steps that have to wait.  When
+a step stops the run (time past the limit, checked first, or a positive peak first
+reached ``patience`` steps earlier) the best row is emitted and the state becomes a mark
+that ignores later steps.  No row is too late: there is no watermark, so files may come
+in any order.  For the same reason the marks stay, a few bytes per run.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from cumulus.functions.columns import supersaturation
 from cumulus.session import ship_package
@@ -35,59 +32,75 @@ OUTPUT_SCHEMA = StructType(
         StructField("reached_z_max", BooleanType()),
     ]
 )
-# The whole per-run state is one JSON document: small, and schema-free across versions.
-STATE_SCHEMA = StructType([StructField("doc", StringType())])
+STEP = ("S", "t_max", *VALUES)
+STEP_SCHEMA = StructType([StructField(c, DoubleType()) for c in STEP])
+# The next step to judge, how many wait, the peak and its first step, the best row and its step.
+RUN_SCHEMA = StructType(
+    [
+        StructField("done", BooleanType()),
+        *[StructField(c, IntegerType()) for c in ("next", "waiting", "first", "best_step")],
+        StructField("peak", DoubleType()),
+        *[StructField(f"best_{c}", DoubleType()) for c in STEP],
+    ]
+)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _num(v) -> float | None:
+    return None if v is None or v != v else float(v)
 
 
-def _num(v):
-    return None if v is None or (isinstance(v, float) and v != v) else float(v)
+class PeakWatch(StatefulProcessor):
+    """Judges one run's steps in order."""
 
+    def __init__(self, patience: int | None):
+        self.patience = patience
 
-def _stop_rows(patience: int | None):
-    def step_run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        run_id = int(key[0])
-        doc = json.loads(state.get[0]) if state.exists else {"next": 0, "buf": {}, "peak": None, "first": None, "best": None}
-        if doc.get("done"):
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.run = handle.getValueState("run", RUN_SCHEMA)
+        self.waiting = handle.getMapState("waiting", StructType([StructField("step", IntegerType())]), STEP_SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        known = self.run.get() if self.run.exists() else (False, 0, 0, None, None, None, *[None] * len(STEP))
+        done, upcoming, waiting, first, best_step, peak = known[:6]
+        best = tuple(known[6:])
+        if done:
             return
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                k = int(row.step)
-                if k >= doc["next"] and str(k) not in doc["buf"]:
-                    doc["buf"][str(k)] = {
-                        "S": _num(row.S),
-                        "t_max": _num(row.t_max),
-                        **{c: _num(getattr(row, c)) for c in VALUES},
-                    }
-        emitted = None
-        while str(doc["next"]) in doc["buf"]:
-            k = doc["next"]
-            r = doc["buf"].pop(str(k))
-            s = r["S"]
-            if s is not None and (doc["peak"] is None or s > doc["peak"]):
-                doc["peak"], doc["first"] = s, k
-            rank = [s is not None, s if s is not None else 0.0, -k]
-            if doc["best"] is None or rank > doc["best"]["rank"]:
-                doc["best"] = {"rank": rank, "step": k, "row": r}
-            doc["next"] = k + 1
-            by_time = r["time"] is not None and r["t_max"] is not None and r["time"] > r["t_max"]
-            by_peak = patience is not None and doc["peak"] is not None and doc["peak"] > 0 and k - doc["first"] >= patience
-            if by_time or by_peak:
-                best = doc["best"]
-                emitted = {
-                    "run_id": run_id,
-                    "step": best["step"],
-                    **{c: best["row"][c] for c in VALUES},
-                    "S_max": best["row"]["S"],
-                    "reached_z_max": bool(by_time),
-                }
+        arrived: dict[int, tuple] = {}
+        for table in rows:
+            for row in table[["step", *STEP]].itertuples(index=False):
+                if row[0] >= upcoming:
+                    arrived.setdefault(int(row[0]), tuple(_num(v) for v in row[1:]))
+        while True:
+            held = self.waiting.getValue((upcoming,)) if waiting else None
+            if held is not None:
+                self.waiting.removeKey((upcoming,))
+                waiting -= 1
+            row = arrived.pop(upcoming, None) or held
+            if row is None:
                 break
-        if emitted is not None:
-            state.update((json.dumps({"done": True}),))
-            yield pd.DataFrame([emitted], columns=OUTPUT_SCHEMA.fieldNames())
-        else:
-            state.update((json.dumps(doc),))
+            step, s, t_max, time = upcoming, *row[:3]
+            upcoming += 1
+            if s is not None and (peak is None or s > peak):
+                peak, first = s, step
+            # Of equal rows the earliest is the best; a missing value is the least.
+            if best_step is None or (s is not None and (best[0] is None or s > best[0])):
+                best_step, best = step, tuple(row)
+            by_time = time is not None and t_max is not None and time > t_max
+            if by_time or (self.patience is not None and peak is not None and peak > 0 and step - first >= self.patience):
+                self.waiting.clear()
+                self.run.update((True, *[None] * (len(RUN_SCHEMA) - 1)))
+                yield pd.DataFrame([(key[0], best_step, *best[2:], best[0], by_time)], columns=OUTPUT_SCHEMA.fieldNames())
+                return
+        for step, row in arrived.items():
+            if not (waiting and self.waiting.containsKey((step,))):
+                self.waiting.updateValue((step,), row)
+                waiting += 1
+        self.run.update((False, upcoming, waiting, first, best_step, peak, *best))
 
-    return step_run
+    def close(self) -> None:
+        pass
 
 
 def peak_monitor(
@@ -98,16 +111,16 @@ def peak_monitor(
     """Streaming peak rows: one per run whose stop rule fires, emitted once.
 
     ``steps`` is a (streaming) step table; ``limits`` a static table of
-    (run_id, t_max).  Runs without a limit row are left out.
+    (run_id, t_max).  Runs without a limit row are left out.  The query must start
+    in a session prepared by :func:`keep_state_by_key`.
     """
     ship_package(steps.sparkSession)
     prepared = steps.join(limits.select("run_id", "t_max"), "run_id").select(
         "run_id", "step", *VALUES, supersaturation().alias("S"), "t_max"
     )
-    return prepared.groupBy("run_id").applyInPandasWithState(
-        _stop_rows(patience),
-        outputStructType=OUTPUT_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    return prepared.groupBy("run_id").transformWithStateInPandas(PeakWatch(patience), OUTPUT_SCHEMA, "Append", "None")
+
+
+def keep_state_by_key(spark: SparkSession) -> None:
+    """Has streams that start from now on keep their state in RocksDB, which holds several entries per key."""
+    spark.conf.set(STATE_STORE, ROCKSDB)

@@ -87,6 +87,7 @@ def test_peak_monitor_matches_batch(spark, data_root_dir, tmp_path, latest_first
     parts = [at < F.lit(cuts[0]), (at >= F.lit(cuts[0])) & (at < F.lit(cuts[1])), at >= F.lit(cuts[1])]
     _split_files(spark, steps, src, parts[::-1] if latest_first else parts)
     stream = spark.readStream.schema(steps.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    monitor.keep_state_by_key(spark)
     peaks = monitor.peak_monitor(stream, series.design_limits(designs))
     q = (
         peaks.writeStream.format("parquet").option("path", str(tmp_path / "out"))
@@ -112,6 +113,7 @@ def test_peak_monitor_resumes_after_restart(spark, data_root_dir, tmp_path):
 
     def run_once():
         stream = spark.readStream.schema(steps.schema).parquet(src)
+        monitor.keep_state_by_key(spark)
         peaks = monitor.peak_monitor(stream, series.design_limits(designs))
         q = (
             peaks.writeStream.format("parquet").option("path", str(tmp_path / "out"))
