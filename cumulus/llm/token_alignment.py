@@ -13,11 +13,13 @@ import functools
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,10 @@ from cumulus.sources.tables import read_table
 
 FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 BLOCK_BYTES = 16 << 20
+# How byte-level BPE cuts texts into stretches before it merges bytes.
+STRETCHES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Texts of these letters alone are cut alike by every edition of Unicode.
+PLAIN = re.compile("[\t\n\r -~\u00a1-\u024f]*")
 TEXTS_AT_ONCE = 1000
 
 _FIELDS = {
@@ -63,6 +69,10 @@ class Tokens:
         size = self.second.get_piece_size()
         names = self.second.id_to_piece(list(range(size)))
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
+        # The same merges in a faster library, for texts that both cut alike.
+        special = {t["id"] for t in json.loads(first)["added_tokens"]}
+        ranks = {t: i for i, t in enumerate(self.bytes_a) if i not in special}
+        self.fast = tiktoken.Encoding("first", pat_str=STRETCHES, mergeable_ranks=ranks, special_tokens={})
         self.size_a, self.size_b = (np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b))
         # Every id as it stands in a description of groups, with each sign that can follow it.
         self.signs = [f"{i}{sign}" for ids, signs in ((len(self.bytes_a), ",|"), (size, ",;")) for sign in signs for i in range(ids)]
@@ -71,7 +81,9 @@ class Tokens:
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of each text by both tokenizers; none where either one doesn't keep a space and the text exactly."""
-        first = [e.ids for e in self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        first = [
+            self.fast.encode_ordinary(" " + t) if PLAIN.fullmatch(t) else self.first.encode(" " + t, add_special_tokens=False).ids for t in texts
+        ]
         second = self.second.encode(texts, num_threads=1)
         for i, (t, a, b) in enumerate(zip(texts, first, second)):
             whole = b" " + t.encode()
@@ -89,13 +101,15 @@ class Tokens:
         n_a, n_b = (np.array([len(t) for t in ids], np.int64) for ids in (first, second))
         a, b = (np.fromiter((i for t in ids for i in t), np.int64, n.sum()) for ids, n in ((first, n_a), (second, n_b)))
         ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
-        ends = np.union1d(ends_a, ends_b)
+        # Two sorted runs, which a stable sort merges; what stands twice is an end of both.
+        ends = np.sort(np.concatenate((ends_a, ends_b)), kind="stable")
+        again = np.r_[False, ends[1:] == ends[:-1]] if len(ends) else np.zeros(0, bool)
+        both, ends = ends[again], ends[~again]
         of_a, of_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-        both = np.intersect1d(ends_a, ends_b, assume_unique=True)
         group_a, group_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
         # A group lists its first ids, then its second ones: each id moves up by what stands before it.
         seq = np.empty(len(a) + len(b), np.int64)
-        last_a, last_b = np.isin(ends_a, both, assume_unique=True), np.isin(ends_b, both, assume_unique=True)
+        last_a, last_b = both[group_a] == ends_a, both[group_b] == ends_b
         seq[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = a + self.sign_a[last_a.astype(int)]
         seq[np.arange(len(b)) + np.searchsorted(group_a, group_b, side="right")] = b + self.sign_b[last_b.astype(int)]
         cuts = np.r_[0, np.cumsum(n_a + n_b)]

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 from collections import Counter
 
 import numpy as np
 
-from cumulus.llm.token_alignment import FIRST, SECOND, Tokens, align_tokens, bitmap, places_in
+from cumulus.llm.token_alignment import FIRST, PLAIN, SECOND, Tokens, align_tokens, bitmap, places_in
 
 ODD = ["Hello world, hello!", "", None, "  two  spaces\n\nand\ttabs ", "naïve café 東京タワー 🙂🙂", "<|endoftext|> <s> </s>", "a▁b", "the the the the the", "the the the the the", "\x00\x01 x", "word " * 3000, "ß" * 500]
 
@@ -47,6 +48,16 @@ def test_links_match_brute_force(spark):
     assert align_tokens(frame.limit(0), *(f"file://{p}" for p in paths)).count() == 0
 
 
+def test_both_libraries_merge_alike():
+    tokens = Tokens(*(open(os.path.join(os.environ["TOKENIZER_DIR"], f), "rb").read() for f in (FIRST, SECOND)))
+    rng = random.Random(1)
+    letters = [chr(c) for c in [9, 10, 13, *range(32, 127), *range(0xA1, 0x250)]]
+    texts = ["".join(letters), *("".join(rng.choices(letters + [" ", "\n", "e", "th", "'s"] * 60, k=rng.randint(1, 60))) for _ in range(20_000))]
+    assert all(PLAIN.fullmatch(t) for t in texts)
+    expected = [e.ids for e in tokens.first.encode_batch(texts, add_special_tokens=False)]
+    assert [tokens.fast.encode_ordinary(t) for t in texts] == expected
+
+
 def test_bitmaps_keep_every_place():
     for places in ([], [0], [3, 9], list(range(0, 1000, 2)), [999]):
         assert places_in(bitmap(np.array(places, np.int64), 1000)).tolist() == places
