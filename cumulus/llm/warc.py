@@ -29,6 +29,7 @@ from cumulus.sources.tables import read_table
 FILE_BYTES = 64 << 20
 SHARD_BYTES = 64 << 20
 REVISIT_BYTES = 1000
+READ_TASKS = 20_000
 DATE = "2026-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BINS = 4096
@@ -39,28 +40,35 @@ _RECORDS = pa.schema(
 )
 
 
-def with_record_types(pages: DataFrame) -> DataFrame:
-    """Pages with payload, its digest, and the page that a repeated payload refers to.
+def _records(pages: DataFrame) -> DataFrame:
+    """Pages with their payload and its digest; a null html is an empty payload."""
+    payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
+    made = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
+    return made.withColumn("digest", F.sha1("payload"))
+
+
+def revisits(pages: DataFrame) -> DataFrame:
+    """(page_id, digest, refers_to) of the pages that repeat the payload of another.
 
     Of pages with equal payloads of at least ``REVISIT_BYTES`` the one of largest id
-    is the response that the others refer to.  A null html is an empty payload.
+    is the response that the others refer to.  Only ids, digests and sizes are
+    compared and moved.
     """
-    payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    made = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
-    made = made.withColumn("digest", F.sha1("payload")).withColumn("size", F.octet_length("payload"))
-    same = made.where(F.col("size") >= REVISIT_BYTES).groupBy("digest", "size").agg(F.max("page_id").alias("response"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return made.join(same, ["digest", "size"], "left").withColumn("refers_to", F.when(F.col("response") > F.col("page_id"), F.col("response"))).drop("response")
+    slim = _records(pages).select("page_id", "digest", F.octet_length("payload").alias("size")).where(F.col("size") >= REVISIT_BYTES)
+    same = slim.groupBy("digest", "size").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return slim.join(same, ["digest", "size"]).where("refers_to > page_id").select("page_id", "digest", "refers_to").distinct()
 
 
 def _with_shards(records: DataFrame, pages: DataFrame, shard_bytes: int) -> DataFrame:
     """Deals the records into shards of neighbouring page ids.
 
     Ranges of ids that hold more than a shard's bytes are split again between their
-    own smallest and largest id, so ids may be spread unevenly.
+    own smallest and largest id, so ids may be spread unevenly.  Pages without an id
+    are dealt by their digest.
     """
     spark = pages.sparkSession
     sizes = pages.select(F.col("page_id").cast("long"), F.coalesce(F.octet_length("html"), F.lit(0)).alias("size"))
-    low, high = sizes.agg(F.min("page_id"), F.max("page_id")).first()
+    low, high, total = sizes.agg(F.min("page_id"), F.max("page_id"), F.sum("size")).first()
     split = [] if low is None else [(0, low, high, _BINS)]
     splits: list[DataFrame] = []
     fitting, number = [], 1
@@ -70,7 +78,7 @@ def _with_shards(records: DataFrame, pages: DataFrame, shard_bytes: int) -> Data
             rows.append((part, low, (high - low) // count + 1, number))
             number += count
         splits.append(spark.createDataFrame(rows, "part long, low long, width long, base long"))
-        sums = _in_parts(sizes, splits).where(F.col("part") >= first).groupBy("part").agg(F.min("page_id"), F.max("page_id"), F.sum("size"))
+        sums = _in_parts(sizes, splits).where((F.col("part") >= first) & F.col("page_id").isNotNull()).groupBy("part").agg(F.min("page_id"), F.max("page_id"), F.sum("size"))
         split = []
         for part, low, high, size in sorted(map(tuple, sums.collect())):  # a few rows per shard, whatever the number of pages
             if size > shard_bytes and low < high:
@@ -81,7 +89,9 @@ def _with_shards(records: DataFrame, pages: DataFrame, shard_bytes: int) -> Data
     for _, part, size in sorted(fitting):
         shard_of_part.append((part, before // shard_bytes))
         before += size
-    return _in_parts(records, splits).join(F.broadcast(spark.createDataFrame(shard_of_part, "part long, shard int")), "part")
+    dealt = _in_parts(records, splits).join(F.broadcast(spark.createDataFrame(shard_of_part, "part long, shard int")), "part", "left")
+    anywhere = F.pmod(F.xxhash64("digest"), F.lit((total or 0) // shard_bytes + 1)).cast("int")
+    return dealt.withColumn("shard", F.coalesce("shard", anywhere))
 
 
 def _in_parts(rows: DataFrame, splits: list[DataFrame]) -> DataFrame:
@@ -94,17 +104,28 @@ def _in_parts(rows: DataFrame, splits: list[DataFrame]) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Writes the pages (page_id, url, html) into ``folder`` and returns its manifest: file, records, bytes, sha256."""
+    """Writes the pages (page_id, url, html) into ``folder`` and returns its manifest: file, records, bytes, sha256.
+
+    Each row is a record, repeated rows and ids too; a page without an id is always a
+    response.  Payloads are shuffled once: what a page refers to travels to its shard as a
+    row without payload, which sorts right before the page.
+    """
     spark = pages.sparkSession
     ship_package(spark)
-    records = with_record_types(pages)
-    dealt = _with_shards(records, pages, shard_bytes)
-    sorted_pages = dealt.repartition("shard").sortWithinPartitions("shard", "page_id", "url").select("shard", "page_id", "url", "payload", "digest", "refers_to")
+    notes = revisits(pages).select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "digest", "refers_to")
+    records = _records(pages).withColumn("refers_to", F.lit(None).cast("long")).unionByName(notes)
+    dealt = _with_shards(records, pages, shard_bytes).select("shard", "page_id", "url", "payload", "digest", "refers_to")
+    sorted_pages = dealt.repartition("shard").sortWithinPartitions("shard", "page_id", "digest", F.col("payload").isNotNull(), "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done, out, current = [], None, None
+        done, out, current, note = [], None, None, None
         for batch in batches:
             for row in batch.to_pylist():
+                if row["payload"] is None:
+                    note = row
+                    continue
+                if note is not None and (note["page_id"], note["digest"]) == (row["page_id"], row["digest"]):
+                    row["refers_to"] = note["refers_to"]
                 if out is None or row["shard"] != current or out.bytes >= file_bytes:
                     number = out.number + 1 if out is not None and row["shard"] == current else 0
                     if out is not None:
@@ -164,7 +185,7 @@ def record(page: dict) -> bytes:
     block = head if revisit else head + page["payload"]
     fields = [
         ("WARC-Type", "revisit" if revisit else "response"),
-        ("WARC-Record-ID", f"<urn:page:{page['page_id']}>"),
+        ("WARC-Record-ID", f"<urn:page:{'' if page['page_id'] is None else page['page_id']}>"),
         ("WARC-Date", DATE),
         ("WARC-Target-URI", quote(page["url"] or "", safe="!#$%&'()*+,/:;=?@[]~")),
         ("WARC-Payload-Digest", _labelled(page["digest"])),
@@ -200,12 +221,13 @@ def parse(content: bytes) -> dict:
     }
 
 
-def _page(record_id: str) -> int:
-    return int(record_id.removeprefix("<urn:page:").removesuffix(">"))
+def _page(record_id: str) -> int | None:
+    number = record_id.removeprefix("<urn:page:").removesuffix(">")
+    return int(number) if number else None
 
 
 def read_archives(manifest: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
-    """The records of the manifest's files, one file at a time per task and read as a stream.
+    """The records of the manifest's files, dealt over up to ``READ_TASKS`` tasks and read as streams.
 
     Returns page_id, url (percent-encoded), payload (null for revisits, and unless
     ``with_payload``), payload_bytes and payload_digest (SHA-1, of the full payload
@@ -228,7 +250,8 @@ def read_archives(manifest: DataFrame, folder: str, with_payload: bool = True) -
                 yield pa.RecordBatch.from_pylist(rows, schema=_RECORDS)
 
     schema = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return manifest.select("file").repartition("file").mapInArrow(read, schema)
+    files = manifest.count()
+    return manifest.select("file").repartition(max(1, min(files, READ_TASKS)), "file").mapInArrow(read, schema)
 
 
 def _members(stream) -> Iterator[bytes]:

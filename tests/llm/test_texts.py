@@ -118,6 +118,14 @@ def test_archives_of_uneven_ids(spark, tmp_path):
     assert sorted(r.page_id for r in read_archives(manifest, str(tmp_path)).collect()) == [i for i, _, _ in pages]
 
 
+def test_archives_keep_pages_without_an_id(spark, tmp_path):
+    same = "<p>x</p>" * 200
+    pages = [(None, "u", same), (None, "v", None), (4, "w", same), (8, "w", same)]
+    manifest = write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path), shard_bytes=2000)
+    found = sorted(((r.page_id or 0, r.url, r.record_type, r.refers_to) for r in read_archives(manifest, str(tmp_path)).collect()), key=str)
+    assert found == [(0, "u", "response", None), (0, "v", "response", None), (4, "w", "revisit", 8), (8, "w", "response", None)]
+
+
 def test_license_wordings(spark):
     rows = [(i, f"first\n{text}\nlast") for i, text in enumerate(STATEMENTS.values())]
     rows += [(50, None), (51, ""), (52, "a driving license is a card"), (53, "Note: Licensed under the apache license, version 2.1."), (50, None)]
