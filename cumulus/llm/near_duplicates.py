@@ -7,15 +7,15 @@ filtered by shared prefix shingles and size, and only the members of pairs that
 remain are compared.
 
 Only groups of documents are wanted, so links that follow from others need no
-test.  In each block of sets that share a shingle one set is the hub; all others
-are compared with the hubs first.  Only pairs that no hub connects are compared
-one by one, and of these only pairs whose bit signatures allow the similarity: a
-shingle in one of two sets changes at most one bit, so differing bits are never
-more than differing shingles.
+test.  Each set is compared with one hub first, the least changed set of its size
+that it shares a shingle with.  Only pairs that no hub connects are compared one by
+one, and of these only pairs that have enough shingles left, from a shared one on,
+to be similar.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,10 +33,9 @@ from cumulus.sources.tables import read_table
 SHINGLE = 5
 PERCENT = 80
 HUB_ROUNDS = 1
-SIGNATURE_LONGS = 16
 
 _SETS = pa.schema(
-    [("id", pa.int64()), ("n", pa.int64()), ("whole", pa.int64()), ("prefix", pa.list_(pa.int64())), ("shared", pa.binary()), ("signature", pa.list_(pa.int64()))]
+    [("id", pa.int64()), ("n", pa.int64()), ("whole", pa.int64()), ("prefix", pa.list_(pa.int64())), ("shared", pa.binary())]
 )
 
 
@@ -58,7 +57,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     sets = spark.read.parquet(path)
     same = sets.where("n > 0").groupBy("n", "whole").agg(F.min("id").alias("node"))
     chosen = sets.where("prefix is not null").join(same.select(F.col("node").alias("id"), "n", "whole"), ["id", "n", "whole"])
-    chosen.dropDuplicates(["id", "whole"]).select(F.col("id").alias("node"), "n", "prefix", "shared", "signature").write.parquet(f"{path}-linked")
+    chosen.dropDuplicates(["id", "whole"]).select(F.col("id").alias("node"), "n", "prefix", "shared").write.parquet(f"{path}-linked")
     with shuffles_dropped(spark):
         groups = linked_groups(spark.read.parquet(f"{path}-linked"), percent)
     # rows that share an id tie the sets of all their texts together
@@ -74,7 +73,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
 def shingle_sets(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """Per document: n, a hash of the whole set, and for sets that may have links the repeated
-    shingles, all of them (``shared``) and those in the prefix, and a bit signature of the whole set."""
+    shingles, all of them (``shared``) and those in the prefix."""
     passes = Passes(docs, key, text)
     shards = passes.shards
     rough = ~np.uint64((1 << 24) - 1)
@@ -137,8 +136,7 @@ def shingle_sets(docs: DataFrame, key: str, text: str, words: int, percent: int)
             often = np.where(found[at] == hashes & rough, times[at], 0)
         whole = np.r_[np.uint64(0), np.cumsum(mixed(hashes + np.uint64(7)))]
         whole = (whole[offsets[1:]] - whole[offsets[:-1]]).view(np.int64)
-        prefixes, shared, signatures = [], [], []
-        bit = (mixed(hashes) % np.uint64(64 * SIGNATURE_LONGS)).astype(np.int64)
+        prefixes, shared = [], []
         for a, z in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
             own, counts = hashes[a:z], often[a:z]
             repeated = np.flatnonzero(counts)
@@ -148,28 +146,23 @@ def shingle_sets(docs: DataFrame, key: str, text: str, words: int, percent: int)
                 ranked = repeated[np.lexsort((own[repeated], counts[repeated]))]
                 prefixes.append(own[ranked[:room]].view(np.int64))
                 shared.append(own[repeated].tobytes())
-                bits = np.zeros(64 * SIGNATURE_LONGS, bool)
-                bits[bit[a:z]] = True
-                signatures.append(np.packbits(bits).view(np.int64))
             else:
                 prefixes.append(None)
                 shared.append(None)
-                signatures.append(None)
-        longs = pa.list_(pa.int64())
-        columns = [b.ids, np.diff(offsets), whole, pa.array(prefixes, longs), pa.array(shared, pa.binary()), pa.array(signatures, longs)]
+        columns = [b.ids, np.diff(offsets), whole, pa.array(prefixes, pa.list_(pa.int64())), pa.array(shared, pa.binary())]
         return pa.table(columns, schema=_SETS)
 
-    schema = "id long, n long, whole long, prefix array<long>, shared binary, signature array<long>"
+    schema = "id long, n long, whole long, prefix array<long>, shared binary"
     return passes.finish(answer(passes.ask(count), frequency), sets, schema, _SETS)
 
 
 def linked_groups(nodes: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of the sets (node, n, prefix, shared, signature), linked where they are similar enough."""
+    """(node, component) of the sets (node, n, prefix, shared), linked where they are similar enough."""
     folder = work_dir(nodes.sparkSession, "groups")
     label = nodes.select("node", F.col("node").alias("component"))
     for r in range(HUB_ROUNDS + 1):
-        alike = ["n", "prefix", *(["component"] if r else []), *(["signature"] if r == HUB_ROUNDS else [])]
-        known = nodes.select("node", "n", "prefix", "signature").join(label, "node") if r else nodes.select("*", F.col("node").alias("component"))
+        alike = ["n", "prefix", *(["component"] if r else [])]
+        known = nodes.select("node", "n", "prefix").join(label, "node") if r else nodes.select("node", "n", "prefix", F.col("node").alias("component"))
         least = [F.min("node").alias("group"), *([] if r else [F.min("component").alias("component")])]
         groups = written(known.groupBy(alike).agg(*least), f"{folder}/groups-{r}")
         members = known.join(groups.select(*alike, "group"), alike).select("group", "node", "component")
@@ -186,50 +179,45 @@ def linked_groups(nodes: DataFrame, percent: int) -> DataFrame:
     return label
 
 
-def hub_pairs(groups: DataFrame, percent: int, seed: int) -> DataFrame:
-    """Pairs of a group with the hub of each of its blocks, where that has another component, and with its own first member.
+def _blocks(groups: DataFrame, percent: int) -> DataFrame:
+    """Groups by each shingle of their prefix, and ``rest``, how many shingles they have from that one on.
 
-    A block holds the groups that share a prefix shingle; its hub is drawn from them,
-    so it mostly belongs to the component that fills the block.
+    Two sets whose first common shingle is this one have at most ``rest`` in common.
     """
-    blocks = groups.select(F.explode("prefix").alias("token"), "group", "n", "component")
-    drawn = F.min_by(F.struct(F.col("group").alias("other"), F.col("n").alias("m"), F.col("component").alias("apart")), F.xxhash64("group", F.lit(seed)))
-    hubs = blocks.groupBy("token").agg(drawn.alias("hub"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    paired = blocks.join(hubs.select("token", "hub.*"), "token").where(f"component <> apart and {_fits(percent)}").select("group", "other", "apart")
-    return paired.distinct().union(groups.selectExpr("group", "group", "component"))
+    placed = groups.select("*", F.posexplode("prefix").alias("at", "token"))
+    return placed.withColumn("rest", F.expr(f"({percent} * n + 99) div 100 - 1 + size(prefix) - at")).drop("prefix", "at")
 
 
-def _blocks(groups: DataFrame) -> DataFrame:
-    """Groups by shared prefix shingle, with the component that has most of them there; without blocks of one component."""
-    blocks = groups.withColumn("token", F.explode("prefix")).drop("prefix")
-    sizes = blocks.groupBy("token", "component").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("token").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("components"))
-    return blocks.join(largest.where("components > 1"), "token")
+def hub_pairs(groups: DataFrame, percent: int, shift: int) -> DataFrame:
+    """Pairs of a group with its hub, where that has another component, and with its own first member.
+
+    Groups of about the same size that share a prefix shingle have as their hub the
+    one with the smallest share of shingles found nowhere else, mostly the text that
+    the others were copied from.  Of the hubs of all its shingles a group is compared with
+    the best one only.  ``shift`` moves the bounds between sizes by halves.
+    """
+    size = F.floor(F.log("n") / math.log(100 / percent) + F.lit(shift / 2))
+    own = F.expr(f"(n - ({percent} * n + 99) div 100 + 1 - size(prefix)) / n")
+    blocks = groups.select(F.explode("prefix").alias("token"), size.alias("size"), own.alias("own"), "group", "component")
+    best = F.min(F.struct("own", F.xxhash64("group").alias("drawn"), F.col("group").alias("other"), F.col("component").alias("apart")))
+    hubs = blocks.groupBy("token", "size").agg(best.alias("hub"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    chosen = blocks.join(hubs.select("token", "size", "hub"), ["token", "size"]).where("component <> hub.apart").groupBy("group").agg(F.min("hub").alias("hub"))
+    return chosen.select("group", "hub.other", "hub.apart").union(groups.selectExpr("group", "group", "component"))
 
 
 def all_pairs(groups: DataFrame, percent: int, path: str) -> DataFrame:
-    """Every pair of groups that share a block and not a component, and whose signatures differ little enough.
+    """Every pair of groups of two components that share a shingle early enough in both to be similar.
 
     The blocks are written to ``path``, as they are joined with themselves.
     """
-    signatures = groups.select("group", *(F.col("signature")[i].alias(f"s{i}") for i in range(SIGNATURE_LONGS)))
-    blocks = written(_blocks(groups.drop("signature")).join(signatures, "group"), path)
-    others = blocks.select(
-        "token",
-        F.col("group").alias("other"),
-        F.col("n").alias("m"),
-        F.col("component").alias("apart"),
-        *(F.col(f"s{i}").alias(f"o{i}") for i in range(SIGNATURE_LONGS)),
-    )
+    blocks = _blocks(groups, percent)
+    sizes = blocks.groupBy("token", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("token").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("components"))
+    blocks = written(blocks.join(largest.where("components > 1").drop("components"), "token"), path)
+    others = blocks.selectExpr("token", "group as other", "n as m", "component as apart", "rest as left")
     once = "component <> apart and (apart = largest or group < other)"
-    differ = " + ".join(f"bit_count(s{i} ^ o{i})" for i in range(SIGNATURE_LONGS))
-    near = f"({differ}) * {100 + percent} <= (n + m) * {100 - percent}"
-    joined = blocks.where("component <> largest").join(others, "token")
-    return joined.where(f"{once} and {_fits(percent)} and {near}").select("group", "other").distinct()
-
-
-def _fits(percent: int) -> str:
-    return f"100 * least(n, m) >= {percent} * greatest(n, m)"
+    enough = f"{percent} * (n + m) <= {100 + percent} * least(rest, left)"
+    return blocks.where("component <> largest").join(others, "token").where(f"{once} and {enough}").select("group", "other").distinct()
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -60,6 +60,22 @@ def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_one_common_text_with_many_edits(spark):
+    """Made-up edits of one text, most too far apart to be linked with each other."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(120):
+        copy = list(base)
+        for at in rng.sample(range(200), rng.randint(0, 9)):
+            copy[at] = f"x{rng.randrange(40)}"
+        rows.append((i, " ".join(copy[rng.randint(0, 12) :])))
+    sets = [{tuple(w[s : s + 5]) for s in range(len(w) - 4)} for w in (t.split() for _, t in rows)]
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.id: r.component_id for r in got.collect()} == reached(range(120), links)
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(4)
     links = [(i, i + 1) for i in range(100, 160)] + [(200, i) for i in range(201, 230)] + [(rng.randint(300, 400), rng.randint(300, 400)) for _ in range(50)]
