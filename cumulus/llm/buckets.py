@@ -43,12 +43,13 @@ def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
 
 @dataclass
 class Bucket:
-    """One bucket's documents in a fixed order: by id, then text."""
+    """One bucket's documents in a fixed order: by id, then text; ``unnamed`` marks those that came without an id."""
 
     number: int
     ids: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
+    unnamed: np.ndarray
 
 
 def pack(*arrays: np.ndarray) -> bytes:
@@ -89,11 +90,10 @@ class Passes:
         total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
         self.count = max(1, -(-total // bucket_bytes))
         self.shards = max(1, -(-self.count // 4))
-        self.texts = docs.select(
-            F.pmod(F.xxhash64(F.col(key)), F.lit(self.count)).cast("int").alias("bucket"),
-            F.col(key).cast("long").alias("id"),
-            F.col(text).cast("string").alias("text"),
-        )
+        # a row without an id gets a large number made from its text
+        given, drawn = F.col(key).cast("long"), F.xxhash64(F.col(text).cast("string")).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+        self.texts = docs.select(F.coalesce(given, drawn).alias("id"), F.col(text).cast("string").alias("text"), given.isNull().alias("unnamed"))
+        self.texts = self.texts.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(self.count)).cast("int"))
 
     def ask(self, send: Callable[[Bucket], pa.Table]) -> DataFrame:
         """``send`` makes a bucket's rows for the shards, without other answers to hand."""
@@ -143,4 +143,4 @@ def _bucket(table: pa.Table) -> Bucket:
         keys.append(("text", "ascending"))
     table = table.take(pc.sort_indices(table, keys))
     data, offsets = flat_bytes(table.column("text"))
-    return Bucket(table.column("bucket")[0].as_py(), table.column("id").to_numpy(), data, offsets)
+    return Bucket(table.column("bucket")[0].as_py(), table.column("id").to_numpy(), data, offsets, table.column("unnamed").to_numpy())

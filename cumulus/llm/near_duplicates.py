@@ -35,7 +35,7 @@ PERCENT = 80
 HUB_ROUNDS = 1
 
 _SETS = pa.schema(
-    [("id", pa.int64()), ("n", pa.int64()), ("whole", pa.int64()), ("prefix", pa.list_(pa.int64())), ("shared", pa.binary())]
+    [("id", pa.int64()), ("n", pa.int64()), ("whole", pa.int64()), ("prefix", pa.list_(pa.int64())), ("shared", pa.binary()), ("unnamed", pa.bool_())]
 )
 
 
@@ -47,7 +47,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     their common shingles are at least ``percent`` times all their shingles.
     Returns id, n_shingles and component_id, the smallest id reachable by links.
     Null texts and those without words have no shingles and no links.  Rows that
-    share an id share their links.  Other columns are not read.
+    share an id share their links.  A row without an id counts under a large number made
+    from its text, which is its component_id if it has no links.  Other columns are not read.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -67,7 +68,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     return (
         sets.join(same, ["n", "whole"], "left")
         .join(groups, "node", "left")
-        .select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "node", "id").alias("component_id"))
+        .select(F.when(~F.col("unnamed"), F.col("id")).alias("id"), F.col("n").alias("n_shingles"), F.coalesce("component", "node", "id").alias("component_id"))
     )
 
 
@@ -149,10 +150,10 @@ def shingle_sets(docs: DataFrame, key: str, text: str, words: int, percent: int)
             else:
                 prefixes.append(None)
                 shared.append(None)
-        columns = [b.ids, np.diff(offsets), whole, pa.array(prefixes, pa.list_(pa.int64())), pa.array(shared, pa.binary())]
+        columns = [b.ids, np.diff(offsets), whole, pa.array(prefixes, pa.list_(pa.int64())), pa.array(shared, pa.binary()), b.unnamed]
         return pa.table(columns, schema=_SETS)
 
-    schema = "id long, n long, whole long, prefix array<long>, shared binary"
+    schema = "id long, n long, whole long, prefix array<long>, shared binary, unnamed boolean"
     return passes.finish(answer(passes.ask(count), frequency), sets, schema, _SETS)
 
 

@@ -41,7 +41,8 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
     count, as do overlapping ones and repeated rows.  Strings are judged on the
     texts as given and never cross documents.  Returns id, n_bytes, n_removed,
     n_spans (maximal removed runs), kept (the remaining bytes; null unless
-    ``with_text``) and kept_sha256.  Other columns are not read.
+    ``with_text``) and kept_sha256.  Rows without an id are judged like all others.
+    Other columns are not read.
     """
     ship_package(docs.sparkSession)
     passes = Passes(docs, key, text)
@@ -122,7 +123,7 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
         parts = [data[a:z] for a, z in zip(cuts, cuts[1:])]
         return pa.table(
             [
-                pa.array(b.ids),
+                pa.array(b.ids, mask=b.unnamed),
                 pa.array(np.diff(b.offsets)),
                 pa.array(np.diff(removed)),
                 pa.array(np.diff(runs)),

@@ -37,7 +37,8 @@ def remove_repeated_words(docs: DataFrame, key: str = "doc_id", text: str = "tex
     the texts as given.  Returns id, n_words, n_removed, kept_text (the remaining
     words joined by one space; null unless ``with_text``) and kept_sha256, its digest.  Null and empty texts
     have no words.  Rows that share an id count as one document, and each gets its
-    row.  Other columns are not read.
+    row.  A row without an id comes after those with ordinary ids, in an order drawn
+    from its text.  Other columns are not read.
     """
     ship_package(docs.sparkSession)
     passes = Passes(docs, key, text)
@@ -161,7 +162,7 @@ def _kept(b: Bucket, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray,
     if not with_text:
         texts = pa.nulls(len(texts), pa.string())
     digests = [hashlib.sha256(data[a:z]).hexdigest() for a, z in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
-    return pa.table([pa.array(b.ids), pa.array(np.diff(offsets)), pa.array(np.diff(removed[offsets])), texts, pa.array(digests)], schema=_KEPT)
+    return pa.table([pa.array(b.ids, mask=b.unnamed), pa.array(np.diff(offsets)), pa.array(np.diff(removed[offsets])), texts, pa.array(digests)], schema=_KEPT)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,15 @@ def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_rows_without_an_id(spark):
+    """They are linked like all others, and keep their missing id."""
+    same, other = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    rows = [(None, same), (None, same + " more"), (7, same), (None, other), (None, None)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.id or 0, r.n_shingles) for r in got) == [(0, 0), (0, 56), (0, 56), (0, 57), (7, 56)]
+    assert sorted(r.n_shingles for r in got if r.component_id == 7) == [56, 56, 57]
+
+
 def test_one_common_text_with_many_edits(spark):
     """Made-up edits of one text, most too far apart to be linked with each other."""
     rng = random.Random(9)

@@ -73,6 +73,17 @@ def test_empty_tables(spark):
     assert remove_repeated_bytes(frame(spark, [])).count() == 0
 
 
+def test_rows_without_an_id(spark):
+    """They lose what ordinary documents hold too, and keep their missing id."""
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = frame(spark, [(5, text), (None, text), (None, text + " more"), (None, None)])
+    words = sorted((r.id or 0, r.n_words, r.n_removed) for r in remove_repeated_words(rows, window=12).collect())
+    assert words == [(0, 0, 0), (0, 30, 30), (0, 31, 30), (5, 30, 0)]
+    found = sorted((r.id or 0, r.n_bytes, r.n_removed) for r in remove_repeated_bytes(rows, length=30).collect())
+    n = len(text)
+    assert found == [(0, 0, 0), (0, n, n), (0, n + 5, n), (5, n, n)]
+
+
 def test_suffix_order():
     rng = random.Random(5)
     for size in (0, 1, 300):
