@@ -39,7 +39,10 @@ def chat_template(turns: Sequence[tuple[str, str]]) -> str:
 
 
 def turn_spans(turns: Sequence[tuple[str, str]], template: Template) -> tuple[str, list[int] | None]:
-    """The whole output and the end of each turn in it, or None where the template rewrites history."""
+    """The whole output and the end of each turn in it, or None where the template rewrites history.
+
+    Every prefix of the turns is rendered, so time grows with the square of their number.
+    """
     ends, before = [], template([])
     for k in range(1, len(turns) + 1):
         output = template(turns[:k])
