@@ -8,6 +8,8 @@ never modified or deleted.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from cumulus.operators.sampling import repeated_subsample as subsample
 from cumulus.plans import sqltext as q
 from cumulus.session import work_dir
 from cumulus.sources.runs import append_runs as append_batches
-from cumulus.sources.runs import read_written_runs, run_columns, run_schema, write_runs as write_table
+from cumulus.sources.runs import read_appended, read_written_runs, run_columns, run_schema, write_runs as write_table
 from cumulus.sources.tables import read_table
 
 RUN_COLUMNS = run_schema(MAX_MODES).fieldNames()
@@ -133,11 +135,12 @@ def append_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     root = out_dir or work_dir(spark, "appended-runs")
     target, staged = f"{root}/runs", f"{root}/by_shard"
     numbers = spark.createDataFrame([(r["shard"], i) for i, r in enumerate(order)], "shard string, batch int")
-    runs.join(numbers, "shard").write.mode("overwrite").partitionBy("batch").parquet(staged)
-    by_shard = spark.read.parquet(staged)
-    batches = (by_shard.where(F.col("batch") == i).select(*runs.columns) for i in range(len(order)))
-    append_batches(spark, batches, target, stats=[(r["n"], r["largest"]) for r in order])
-    return spark.read.schema(runs.schema).parquet(target)
+    # In ranges, so that a shard has few files and a large one is still written by several tasks.
+    laid_out = runs.join(F.broadcast(numbers), "shard").repartitionByRange("batch", "simulation_id")
+    laid_out.select(*runs.columns, "batch").write.mode("overwrite").partitionBy("batch").parquet(staged)
+    batches = [partial(spark.read.schema(runs.schema).parquet, f"{staged}/batch={i}") for i in range(len(order))]
+    append_batches(spark, batches, target, runs.schema, [(r["n"], r["largest"]) for r in order])
+    return read_appended(spark, target, runs.schema)
 
 
 # --- repeated_subsample -----------------------------------------------------

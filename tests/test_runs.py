@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from cumulus.sources.runs import read_runs, run_schema
+from cumulus.sources.runs import append_runs, read_appended, read_runs, run_schema
 
 
 def test_layout_mismatch_is_rejected(spark, data_root_dir, tmp_path):
@@ -31,3 +34,21 @@ def test_text_round_trip_keeps_rows(spark, data_root_dir, tmp_path):
     assert back.exceptAll(runs).count() == 0 and runs.exceptAll(back).count() == 0
     loaded = read_runs(spark, str(tmp_path / "csv"), fmt="csv")
     assert loaded.count() == runs.count() and "num_modes" in loaded.columns
+
+
+def test_batches_are_appended_at_once_with_ids_in_order(spark, tmp_path):
+    schema = StructType([StructField("simulation_id", LongType()), StructField("velocity", DoubleType())])
+    both = Barrier(2, timeout=60)
+
+    def batch(rows, wait=False):
+        def made():
+            if wait:
+                both.wait()
+            return spark.createDataFrame(rows, schema)
+
+        return made
+
+    target = str(tmp_path / "runs")
+    assert append_runs(spark, [batch([(0, 1.0), (4, 1.0)], True), batch([]), batch([(2, 2.0)], True)], target, schema, [(2, 4), (0, None), (1, 2)]) == 2
+    assert append_runs(spark, [batch([(1, 3.0), (1, 3.0)])], target, schema, [(2, 1)]) == 1
+    assert sorted(map(tuple, read_appended(spark, target, schema).collect())) == [(0, 1.0), (4, 1.0), (7, 2.0), (9, 3.0), (9, 3.0)]
