@@ -104,23 +104,27 @@ def run_calibration(
         return spark.read.parquet(f"{root}/final").select(*cols), spark.read.parquet(f"{root}/trace")
     root = out_dir or work_dir(spark, "calibration")
     sample_rows(spark, data_dir, k, samples, seed).write.mode("overwrite").parquet(f"{root}/rows")
+    # From here on the work depends on the samples, not on the table: rounds of as many tasks
+    # as run at once, whatever the session shuffles its tables into.
+    parts = min(samples, spark.sparkContext.defaultParallelism)
+    rounds = spark.newSession()
+    rounds.conf.set("spark.sql.shuffle.partitions", parts)
     # Every round reads the same rows: keep them laid out by sample so a round moves only the ensemble.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = spark.read.parquet(f"{root}/rows").select(*ops.ROW_COLUMNS, "shard", "simulation_id")
+    rows = rounds.read.parquet(f"{root}/rows").select(*ops.ROW_COLUMNS, "shard", "simulation_id")
     rows = rows.repartition(parts, "sample_id").persist()
     current = f"{root}/prior"
     prior_ensemble(spark, data_dir, samples, members, seed).write.mode("overwrite").parquet(current)
     for i in range(iterations):
-        ensemble = spark.read.parquet(current).select(*cols)
+        ensemble = rounds.read.parquet(current).select(*cols)
         step = ops.kalman_round(rows, ensemble)
         current = f"{root}/rounds/iteration={i}"
         step.write.mode("overwrite").parquet(current)
-    final = spark.read.parquet(current).select(*cols)
+    final = rounds.read.parquet(current).select(*cols)
     trace = ops.error_trace_point(ops.ensemble_predict(rows, final), iterations)
     if iterations > 0:
         # Round i stored each member's error under ensemble i, before its update.
         earlier = (
-            spark.read.parquet(f"{root}/rounds")
+            rounds.read.parquet(f"{root}/rounds")
             .groupBy("sample_id", "iteration")
             .agg(F.avg("mae").alias("mae"))
             .select("sample_id", F.col("iteration").cast("int").alias("iteration"), "mae")
