@@ -56,6 +56,24 @@ def test_short_calibration_lowers_error(spark, data_root_dir, tmp_path):
     assert len(pooled) == 6 and all(r["value"] > 0 for r in pooled)
 
 
+def test_rounds_have_no_more_tasks_than_samples(spark, data_root_dir, tmp_path, monkeypatch):
+    tasks = []
+
+    def counted(rows, ensemble, step=ops.kalman_round):
+        tasks.append((rows.rdd.getNumPartitions(), int(ensemble.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        return step(rows, ensemble)
+
+    monkeypatch.setattr(ops, "kalman_round", counted)
+    kept = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        plan.run_calibration(spark, f"{data_root_dir}/sf0.001", samples=3, members=5, iterations=1, k=10, out_dir=str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", kept)
+    assert len(tasks) == 1 and max(tasks[0]) <= 3
+
+
 def test_whole_calibration_in_one_task_matches_rounds(spark, data_root_dir, tmp_path):
     folder = f"{data_root_dir}/sf0.001"
     rows = plan.sample_rows(spark, folder, k=20, samples=2, seed=1)
