@@ -4,7 +4,8 @@ Particles are laid out once by (run_id, step).  That single exchange serves the
 de-duplication on (run_id, step, drop_id), the join with the per-step threshold
 and the aggregation by (run_id, step, mode): all three are clustered on a
 superset of (run_id, step).  A step holds at most a few thousand particles, so no
-group is large even when one run holds a big share of all rows.
+group is large even when one run holds a big share of all rows.  Where the number of
+records is given, the exchange has enough partitions to bound each one's memory.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from cumulus.functions.columns import MAX_MODES, MODE_METRICS
 
 PARTICLE_KEY = ("run_id", "step", "drop_id")
 METRIC_KEY = ("run_id", "step", "mode")
+ROWS_PER_TASK = 500_000
 
 
 def radius_from_volume(volume: Column) -> Column:
@@ -26,14 +28,21 @@ def radius_from_volume(volume: Column) -> Column:
     return F.cbrt(F.lit(3.0 / (4.0 * math.pi)) * v)
 
 
-def distinct_particles(particles: DataFrame) -> DataFrame:
-    """One row per (run_id, step, drop_id), laid out by (run_id, step)."""
-    return particles.repartition("run_id", "step").dropDuplicates(list(PARTICLE_KEY))
+def distinct_particles(particles: DataFrame, rows: int = 0) -> DataFrame:
+    """One row per (run_id, step, drop_id), laid out by (run_id, step).
+
+    ``rows`` is the number of records, if known: many get more partitions than the
+    session's usual number.
+    """
+    tasks = -(-rows // ROWS_PER_TASK)
+    usual = int(particles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = particles.repartition(tasks, "run_id", "step") if tasks > usual else particles.repartition("run_id", "step")
+    return spread.dropDuplicates(list(PARTICLE_KEY))
 
 
-def with_radii(particles: DataFrame) -> DataFrame:
+def with_radii(particles: DataFrame, rows: int = 0) -> DataFrame:
     """Wet and dry radius of every distinct particle record."""
-    return distinct_particles(particles).select(
+    return distinct_particles(particles, rows).select(
         "run_id",
         "step",
         "drop_id",
@@ -88,22 +97,22 @@ def _finish(grouped: DataFrame, skip_zero_id: bool) -> DataFrame:
     )
 
 
-def activation_metrics(particles: DataFrame, thresholds: DataFrame, skip_zero_id: bool = False) -> DataFrame:
+def activation_metrics(particles: DataFrame, thresholds: DataFrame, skip_zero_id: bool = False, rows: int = 0) -> DataFrame:
     """The six per-mode metrics of each (run_id, step) that has a threshold R.
 
     ``thresholds`` has one row per (run_id, step) with ``R``; particles of steps
     without one are left out.  All metrics come from one aggregation pass.
     """
-    joined = distinct_particles(particles).join(thresholds.select("run_id", "step", "R"), ["run_id", "step"])
+    joined = distinct_particles(particles, rows).join(thresholds.select("run_id", "step", "R"), ["run_id", "step"])
     grouped = joined.groupBy(*METRIC_KEY).agg(
         F.sum("n").alias("_n_total"), *_threshold_aggs(), *_volume_aggs()
     )
     return _finish(grouped, skip_zero_id)
 
 
-def volume_metrics(particles: DataFrame) -> DataFrame:
+def volume_metrics(particles: DataFrame, rows: int = 0) -> DataFrame:
     """act_frac_V and the geometric wet-radius statistics; these need no threshold."""
-    grouped = distinct_particles(particles).groupBy(*METRIC_KEY).agg(F.sum("n").alias("_n_total"), *_volume_aggs())
+    grouped = distinct_particles(particles, rows).groupBy(*METRIC_KEY).agg(F.sum("n").alias("_n_total"), *_volume_aggs())
     return grouped.select(
         *METRIC_KEY,
         F.try_divide(F.col("_n_vol"), F.col("_n_total")).alias("act_frac_V"),

@@ -74,8 +74,13 @@ WIDEN_MODES_SQL = (
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    steps = read_table(spark, data_dir, "parcel_steps")
-    return ops.activation_metrics(read_table(spark, data_dir, "particles"), series.running_peak(steps))
+    steps, particles = (read_table(spark, data_dir, t) for t in ("parcel_steps", "particles"))
+    return ops.activation_metrics(particles, series.running_peak(steps), rows=particles.count())
+
+
+def _volume_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    particles = read_table(spark, data_dir, "particles")
+    return ops.volume_metrics(particles, particles.count())
 
 
 def particle_activation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,19 +105,20 @@ def marginal_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraction_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted share of particles grown past their critical volume."""
-    return ops.volume_metrics(read_table(spark, data_dir, "particles")).select("run_id", "step", "mode", "act_frac_V")
+    return _volume_metrics(spark, data_dir).select("run_id", "step", "mode", "act_frac_V")
 
 
 def geometric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geometric mean and deviation of wet radii per run, step and mode."""
-    return ops.volume_metrics(read_table(spark, data_dir, "particles")).select(
+    return _volume_metrics(spark, data_dir).select(
         "run_id", "step", "mode", "wet_radius_mean", "wet_radius_stdev"
     )
 
 
 def with_radii(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wet and dry radius of every distinct particle record."""
-    return ops.with_radii(read_table(spark, data_dir, "particles"))
+    particles = read_table(spark, data_dir, "particles")
+    return ops.with_radii(particles, particles.count())
 
 
 def widen_modes(spark: SparkSession, data_dir: str) -> DataFrame:
