@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.functions.columns import MAX_MODES, MODE_METRICS
+from cumulus.operators.series import laid_out
 
 PARTICLE_KEY = ("run_id", "step", "drop_id")
 METRIC_KEY = ("run_id", "step", "mode")
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 200_000
 
 
 def radius_from_volume(volume: Column) -> Column:
@@ -31,12 +32,9 @@ def radius_from_volume(volume: Column) -> Column:
 def distinct_particles(particles: DataFrame, rows: int = 0) -> DataFrame:
     """One row per (run_id, step, drop_id), laid out by (run_id, step).
 
-    ``rows`` is the number of records, if known: many get more partitions than the
-    session's usual number.
+    ``rows`` is the number of records, if known: partitions then stay of bounded size.
     """
-    tasks = -(-rows // ROWS_PER_TASK)
-    usual = int(particles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = particles.repartition(tasks, "run_id", "step") if tasks > usual else particles.repartition("run_id", "step")
+    spread = laid_out(particles, rows, ROWS_PER_TASK, "run_id", "step") if rows else particles.repartition("run_id", "step")
     return spread.dropDuplicates(list(PARTICLE_KEY))
 
 
@@ -103,7 +101,9 @@ def activation_metrics(particles: DataFrame, thresholds: DataFrame, skip_zero_id
     ``thresholds`` has one row per (run_id, step) with ``R``; particles of steps
     without one are left out.  All metrics come from one aggregation pass.
     """
-    joined = distinct_particles(particles, rows).join(thresholds.select("run_id", "step", "R"), ["run_id", "step"])
+    # Merged: there is a threshold for every step, too many to hold in each task.
+    limits = thresholds.select("run_id", "step", "R").hint("merge")
+    joined = distinct_particles(particles, rows).join(limits, ["run_id", "step"])
     grouped = joined.groupBy(*METRIC_KEY).agg(
         F.sum("n").alias("_n_total"), *_threshold_aggs(), *_volume_aggs()
     )

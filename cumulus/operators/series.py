@@ -19,6 +19,16 @@ from cumulus.functions.columns import supersaturation
 STEP_COLUMNS = ("run_id", "step", "time", "RH", "T", "p", "vapor_mix_ratio", "water_mix_ratio", "S_max")
 STEP_VALUES = STEP_COLUMNS[2:]
 DEFAULT_BLOCK = 1024
+ROWS_PER_TASK = 200_000
+
+
+def laid_out(table: DataFrame, rows: int, rows_per_task: int, *keys: str) -> DataFrame:
+    """``table``, of ``rows`` rows, shuffled by ``keys`` into partitions that don't grow with it.
+
+    A shuffle without a number of partitions would be merged to about one partition a core.
+    """
+    tasks = max(-(-rows // rows_per_task), table.sparkSession.sparkContext.defaultParallelism)
+    return table.repartition(tasks, *keys)
 
 
 def with_block(steps: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
@@ -32,7 +42,7 @@ def distinct_steps(steps: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     exchange on (run_id, block) also serves the block scans that follow.
     """
     blocked = with_block(steps.select(*STEP_COLUMNS), block)
-    return blocked.repartition("run_id", "_blk").dropDuplicates(["run_id", "_blk", "step"])
+    return laid_out(blocked, steps.count(), ROWS_PER_TASK, "run_id", "_blk").dropDuplicates(["run_id", "_blk", "step"])
 
 
 def fill_supersaturation(steps: DataFrame) -> DataFrame:
@@ -52,7 +62,7 @@ def prefix_max(df: DataFrame, value: Column, out: str, key: str = "run_id", orde
     per_block = staged.groupBy(key, "_blk").agg(F.max("_pv").alias("_pblock"))
     w_blocks = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(key, "_blk", F.max("_pblock").over(w_blocks).alias("_pcarry"))
-    joined = local.join(carry, [key, "_blk"], "left")
+    joined = local.join(carry.hint("merge"), [key, "_blk"], "left")
     return joined.withColumn(out, F.greatest(F.col("_plocal"), F.col("_pcarry"))).drop("_pv", "_plocal", "_pcarry")
 
 

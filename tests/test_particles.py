@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cumulus.operators import particles as ops
+from cumulus.operators import series
 
 
 def test_many_records_get_more_partitions(spark, monkeypatch):
@@ -16,3 +17,26 @@ def test_many_records_get_more_partitions(spark, monkeypatch):
     found = laid_out.groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert sum(r["count"] for r in found) == 4000
     assert laid_out.rdd.getNumPartitions() == 80 and max(r["count"] for r in found) <= 200
+
+
+def test_partitions_are_not_merged_again(spark, monkeypatch):
+    monkeypatch.setattr(ops, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(series, "ROWS_PER_TASK", 100)
+    rows = spark.range(4000).withColumns({"run_id": F.col("id") % 400, "step": F.col("id").cast("int"), "drop_id": F.col("id")})
+    steps = rows.select("run_id", "step", *[F.lit(1.0).alias(c) for c in series.STEP_VALUES])
+    kept = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    try:
+        for laid_out in (ops.distinct_particles(rows, rows=4000), series.distinct_steps(steps)):
+            # Counted in a job of its own, so that small partitions can be merged.
+            found = laid_out.groupBy(F.spark_partition_id().alias("task")).count().collect()
+            assert sum(r["count"] for r in found) == 4000 and max(r["count"] for r in found) <= 250
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", kept)
+
+
+def test_thresholds_are_merged_not_copied_to_every_task(spark):
+    steps = spark.range(9).select(F.col("id").alias("run_id"), F.lit(1).alias("step"), F.lit(1.0).alias("R"))
+    names = ("drop_id", "mode", "n", "volume", "dry_volume", "critical_volume", "critical_saturation")
+    plan = ops.activation_metrics(steps.select("run_id", "step", *[F.lit(1).alias(c) for c in names]), steps)
+    assert "Broadcast" not in plan._jdf.queryExecution().executedPlan().toString()
