Wide particle metrics (widen_modes): shuffle neighbouring steps together

Symptom: The job shuffled 210 MB for 78 MB of particle and step records, nearly all of it particle rows.
Evidence: Rows were dealt out by single step, so the weight, dry size and critical values that a particle repeats at every step were sent in full each time.
Fix: Particles are dealt out in blocks of 16 steps, which compress well, and meet the thresholds in a window over each step instead of a join; one sort now serves both that window and the aggregation. All jobs on particle tables share this layout.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 719 -> 624 s, shuffle 2.61 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 604 -> 638 MB; at 6 GB of input CPU 1982 -> 2173 s, shuffle 16.26 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.92 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 515 -> 675 s, shuffle 2.61 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 604 -> 638 MB.

@@ -1,26 +1,31 @@
 """Particle reductions: activation and size metrics per run, step and mode.
 
 Particles are laid out once by (run_id, step).  That single exchange serves the
-de-duplication on (run_id, step, drop_id), the join with the per-step threshold
+de-duplication on (run_id, step, drop_id), the match with the per-step threshold
 and the aggregation by (run_id, step, mode): all three are clustered on a
 superset of (run_id, step).  A step holds at most a few thousand particles, so no
-group is large even when one run holds a big share of all rows.  Where the number of
-records is given, the exchange has enough partitions to bound each one's memory.
+group is large even when one run holds a big share of all rows.
+
+Where the number of records is given, the exchange has enough partitions to bound
+each one's memory, and it keeps blocks of a few neighbouring steps together, in the
+column ``_blk``.  A particle has the same weight, dry size and critical values at
+every step, so neighbouring steps compress to far fewer shuffled bytes.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.columns import MAX_MODES, MODE_METRICS
-from cumulus.operators.series import laid_out
+from cumulus.operators.series import laid_out, with_block
 
 PARTICLE_KEY = ("run_id", "step", "drop_id")
 METRIC_KEY = ("run_id", "step", "mode")
 ROWS_PER_TASK = 200_000
+STEPS_PER_BLOCK = 16
 
 
 def radius_from_volume(volume: Column) -> Column:
@@ -29,13 +34,23 @@ def radius_from_volume(volume: Column) -> Column:
     return F.cbrt(F.lit(3.0 / (4.0 * math.pi)) * v)
 
 
+def _by_block(table: DataFrame, rows: int) -> DataFrame:
+    return laid_out(with_block(table, STEPS_PER_BLOCK), rows, ROWS_PER_TASK, "run_id", "_blk")
+
+
+def _keys(table: DataFrame, *names: str) -> list[str]:
+    """``names``, the first of which is run_id, with the step block of a table laid out by it."""
+    return [names[0], *(["_blk"] if "_blk" in table.columns else []), *names[1:]]
+
+
 def distinct_particles(particles: DataFrame, rows: int = 0) -> DataFrame:
     """One row per (run_id, step, drop_id), laid out by (run_id, step).
 
-    ``rows`` is the number of records, if known: partitions then stay of bounded size.
+    ``rows`` is the number of records, if known: partitions then stay of bounded size,
+    and the layout is by (run_id, ``_blk``).
     """
-    spread = laid_out(particles, rows, ROWS_PER_TASK, "run_id", "step") if rows else particles.repartition("run_id", "step")
-    return spread.dropDuplicates(list(PARTICLE_KEY))
+    spread = _by_block(particles, rows) if rows else particles.repartition("run_id", "step")
+    return spread.dropDuplicates(_keys(spread, *PARTICLE_KEY))
 
 
 def with_radii(particles: DataFrame, rows: int = 0) -> DataFrame:
@@ -85,7 +100,7 @@ def _finish(grouped: DataFrame, skip_zero_id: bool) -> DataFrame:
         bracketed = bracketed & (F.col("_lo.neg_id") != 0) & (F.col("_hi.id") != 0)
     interp = F.try_divide(F.col("_n_active") + F.col("_hi.n") * F.try_divide(r - lo_c, hi_c - lo_c), total)
     return grouped.select(
-        *METRIC_KEY,
+        *_keys(grouped, *METRIC_KEY),
         frac_s.alias("act_frac_S"),
         F.when(bracketed & r.isNotNull(), interp).otherwise(frac_s).alias("act_frac_S_interp"),
         F.try_divide(F.col("_n_vol"), total).alias("act_frac_V"),
@@ -95,16 +110,42 @@ def _finish(grouped: DataFrame, skip_zero_id: bool) -> DataFrame:
     )
 
 
+def _with_thresholds(distinct: DataFrame, limits: DataFrame, rows: int) -> DataFrame:
+    """Particles laid out by step block with the ``R`` of their step; those of steps without one are left out.
+
+    Thresholds are laid out alike and meet the particles in a window over each step.
+    A join on (run_id, step) would shuffle all particles again.
+    """
+    marked = _by_block(limits.withColumn("_limit", F.lit(True)), rows)
+    # Ordered by mode, so that the aggregation by mode needs no other sort.
+    whole_step = (
+        Window.partitionBy("run_id", "_blk", "step")
+        .orderBy("mode")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    return (
+        distinct.unionByName(marked, allowMissingColumns=True)
+        .where(F.col("run_id").isNotNull() & F.col("step").isNotNull())
+        .withColumns({"R": F.max("R").over(whole_step), "_known": F.max("_limit").over(whole_step)})
+        .where(F.col("_limit").isNull() & F.col("_known"))
+    )
+
+
 def activation_metrics(particles: DataFrame, thresholds: DataFrame, skip_zero_id: bool = False, rows: int = 0) -> DataFrame:
     """The six per-mode metrics of each (run_id, step) that has a threshold R.
 
     ``thresholds`` has one row per (run_id, step) with ``R``; particles of steps
-    without one are left out.  All metrics come from one aggregation pass.
+    without one are left out.  All metrics come from one aggregation pass.  With
+    ``rows``, the number of particle records, the result keeps its layout column ``_blk``.
     """
-    # Merged: there is a threshold for every step, too many to hold in each task.
-    limits = thresholds.select("run_id", "step", "R").hint("merge")
-    joined = distinct_particles(particles, rows).join(limits, ["run_id", "step"])
-    grouped = joined.groupBy(*METRIC_KEY).agg(
+    distinct = distinct_particles(particles, rows)
+    limits = thresholds.select("run_id", "step", "R")
+    if rows:
+        matched = _with_thresholds(distinct, limits, rows)
+    else:
+        # Merged: there is a threshold for every step, too many to hold in each task.
+        matched = distinct.join(limits.hint("merge"), ["run_id", "step"])
+    grouped = matched.groupBy(*_keys(matched, *METRIC_KEY)).agg(
         F.sum("n").alias("_n_total"), *_threshold_aggs(), *_volume_aggs()
     )
     return _finish(grouped, skip_zero_id)
@@ -112,7 +153,8 @@ def activation_metrics(particles: DataFrame, thresholds: DataFrame, skip_zero_id
 
 def volume_metrics(particles: DataFrame, rows: int = 0) -> DataFrame:
     """act_frac_V and the geometric wet-radius statistics; these need no threshold."""
-    grouped = distinct_particles(particles, rows).groupBy(*METRIC_KEY).agg(F.sum("n").alias("_n_total"), *_volume_aggs())
+    distinct = distinct_particles(particles, rows)
+    grouped = distinct.groupBy(*_keys(distinct, *METRIC_KEY)).agg(F.sum("n").alias("_n_total"), *_volume_aggs())
     return grouped.select(
         *METRIC_KEY,
         F.try_divide(F.col("_n_vol"), F.col("_n_total")).alias("act_frac_V"),
@@ -128,4 +170,4 @@ def widen_modes(metrics: DataFrame, max_modes: int = MAX_MODES, fields=MODE_METR
         for i in range(1, max_modes + 1)
         for f in fields
     ]
-    return metrics.groupBy("run_id", "step").agg(*aggs)
+    return metrics.groupBy(*_keys(metrics, "run_id", "step")).agg(*aggs).drop("_blk")

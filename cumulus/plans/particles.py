@@ -85,7 +85,7 @@ def _volume_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def particle_activation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six per-mode activation and size metrics of every step, in one aggregation pass."""
-    return _metrics(spark, data_dir)
+    return _metrics(spark, data_dir).drop("_blk")
 
 
 def fraction_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,3 +40,54 @@ def test_thresholds_are_merged_not_copied_to_every_task(spark):
     names = ("drop_id", "mode", "n", "volume", "dry_volume", "critical_volume", "critical_saturation")
     plan = ops.activation_metrics(steps.select("run_id", "step", *[F.lit(1).alias(c) for c in names]), steps)
     assert "Broadcast" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+PARTICLES = (
+    "run_id long, step int, drop_id int, mode int, n double, dry_volume double, volume double, "
+    "critical_volume double, critical_saturation double"
+)
+
+
+def odd_particles(spark):
+    """Two modes over 40 steps of two runs, with repeated records and missing keys and values."""
+    rows = [
+        (run, step, drop, 1 + drop % 2, 1.0 + drop, 1e-21 * (1 + drop), 1e-19 * (1 + step + drop), 2e-18, 1.0 + 0.01 * drop)
+        for run in (1, 2)
+        for step in range(40)
+        for drop in range(6)
+    ]
+    odd = [
+        (None, 3, 0, 1, 1.0, 1e-21, 1e-19, 2e-18, 1.01),
+        (1, None, 0, 1, 1.0, 1e-21, 1e-19, 2e-18, 1.01),
+        (3, 0, None, 1, 1.0, 1e-21, 1e-19, 2e-18, 1.01),
+        (3, 0, 1, None, 2.0, 1e-21, 1e-19, 2e-18, 1.01),
+        (3, 0, 2, 1, None, None, float("nan"), None, None),
+        (3, 1, 0, 2, 0.0, 1e-21, None, 2e-18, float("nan")),
+        (4, 0, 0, 1, 1.0, 1e-21, 1e-19, 2e-18, 1.01),
+    ]
+    return spark.createDataFrame(rows + rows[:50] + odd + odd, PARTICLES)
+
+
+def odd_thresholds(spark):
+    """A threshold for most steps: none at step 7 of run 1 and in run 4, a missing one in run 3."""
+    rows = [(run, step, 1.0 + 0.001 * step) for run in (1, 2) for step in range(40) if (run, step) != (1, 7)]
+    return spark.createDataFrame([*rows, (3, 0, None), (3, 1, 1.02), (None, 3, 1.1), (1, None, 1.1), (5, 0, 1.1)], "run_id long, step int, R double")
+
+
+def test_metrics_are_the_same_in_blocks_of_steps(spark):
+    particles, thresholds = odd_particles(spark), odd_thresholds(spark)
+    by_step, by_block = (ops.activation_metrics(particles, thresholds, rows=rows) for rows in (0, particles.count()))
+    for job in (lambda metrics: metrics.drop("_blk"), ops.widen_modes):
+        expected, found = (sorted(job(m).collect(), key=str) for m in (by_step, by_block))
+        assert found == expected and job(by_block).columns == job(by_step).columns
+    keys = {(r["run_id"], r["step"]) for r in by_block.collect()}
+    assert keys == {(run, step) for run in (1, 2) for step in range(40) if (run, step) != (1, 7)} | {(3, 0), (3, 1)}
+
+
+def test_neighbouring_steps_are_shuffled_together_and_once(spark):
+    particles, thresholds = odd_particles(spark), odd_thresholds(spark)
+    laid_out = ops.distinct_particles(particles.where("run_id = 1 and step < 16"), rows=1000)
+    assert laid_out.select(F.spark_partition_id()).distinct().count() == 1
+    metrics = ops.widen_modes(ops.activation_metrics(particles, thresholds, rows=1000))
+    plan = metrics._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2, "one for the particles, one for the thresholds"
