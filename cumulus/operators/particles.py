@@ -43,13 +43,23 @@ def _keys(table: DataFrame, *names: str) -> list[str]:
     return [names[0], *(["_blk"] if "_blk" in table.columns else []), *names[1:]]
 
 
+def _changing_first(particles: DataFrame) -> DataFrame:
+    """The columns whose values change at every step side by side, ahead of those that repeat.
+
+    A row then differs from the same particle's row of the step before in one place
+    only, which the compression of a shuffle makes good use of.
+    """
+    changing = [c for c in ("run_id", "step", "volume") if c in particles.columns]
+    return particles.select(*changing, *[c for c in particles.columns if c not in changing])
+
+
 def distinct_particles(particles: DataFrame, rows: int = 0) -> DataFrame:
     """One row per (run_id, step, drop_id), laid out by (run_id, step).
 
     ``rows`` is the number of records, if known: partitions then stay of bounded size,
     and the layout is by (run_id, ``_blk``).
     """
-    spread = _by_block(particles, rows) if rows else particles.repartition("run_id", "step")
+    spread = _by_block(_changing_first(particles), rows) if rows else particles.repartition("run_id", "step")
     return spread.dropDuplicates(_keys(spread, *PARTICLE_KEY))
 
 

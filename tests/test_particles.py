@@ -91,3 +91,10 @@ def test_neighbouring_steps_are_shuffled_together_and_once(spark):
     metrics = ops.widen_modes(ops.activation_metrics(particles, thresholds, rows=1000))
     plan = metrics._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2, "one for the particles, one for the thresholds"
+
+
+def test_values_that_change_with_the_step_are_shuffled_side_by_side(spark):
+    particles = odd_particles(spark)
+    laid_out = ops.distinct_particles(particles, rows=1000)
+    assert laid_out.columns[:3] == ["run_id", "step", "volume"]
+    assert {*laid_out.columns} == {*particles.columns, "_blk"}
