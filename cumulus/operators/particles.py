Interpolated activated share (fraction_interpolated): leave dry volumes unread

Symptom: The job shuffled 130 MB for 78 MB of particle and step records, 75 MB since particles are dealt out in blocks of steps.
Evidence: Its plan read and shuffled dry volumes, which the share doesn't use. They came along because the highest active critical saturation was taken together with the dry volume of its particle.
Fix: That critical saturation is also aggregated on its own, so a job that doesn't ask for the dry radius drops the column from scan, shuffle and sort.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 488 -> 500 s, shuffle 1.72 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 1634 -> 1537 s, shuffle 10.86 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.62 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 481 -> 427 s, shuffle 1.72 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -93,6 +93,8 @@ def _threshold_aggs() -> list[Column]:
     return [
         F.first("R", ignorenulls=True).alias("_R"),
         F.sum(F.when(active, F.col("n")).otherwise(F.lit(0.0))).alias("_n_active"),
+        # On its own too, so that a share without the dry radius leaves dry volumes unread.
+        F.max(F.when(active, c)).alias("_lo_c"),
         # Highest active critical saturation; ties go to the lowest drop_id.
         F.max(F.when(active, F.struct(c.alias("c"), (-F.col("drop_id")).alias("neg_id"), F.col("dry_volume").alias("dv")))).alias("_lo"),
         # Lowest inactive critical saturation; ties go to the lowest drop_id.
@@ -104,8 +106,8 @@ def _finish(grouped: DataFrame, skip_zero_id: bool) -> DataFrame:
     total = F.col("_n_total")
     r = F.col("_R")
     frac_s = F.when(r.isNotNull(), F.try_divide(F.col("_n_active"), total))
-    lo_c, hi_c = F.col("_lo.c"), F.col("_hi.c")
-    bracketed = F.col("_lo").isNotNull() & F.col("_hi").isNotNull()
+    lo_c, hi_c = F.col("_lo_c"), F.col("_hi.c")
+    bracketed = lo_c.isNotNull() & F.col("_hi").isNotNull()
     if skip_zero_id:
         bracketed = bracketed & (F.col("_lo.neg_id") != 0) & (F.col("_hi.id") != 0)
     interp = F.try_divide(F.col("_n_active") + F.col("_hi.n") * F.try_divide(r - lo_c, hi_c - lo_c), total)

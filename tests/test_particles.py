@@ -98,3 +98,26 @@ def test_values_that_change_with_the_step_are_shuffled_side_by_side(spark):
     laid_out = ops.distinct_particles(particles, rows=1000)
     assert laid_out.columns[:3] == ["run_id", "step", "volume"]
     assert {*laid_out.columns} == {*particles.columns, "_blk"}
+
+
+def test_interpolated_share_reads_no_sizes(spark, tmp_path):
+    odd_particles(spark).write.parquet(f"{tmp_path}/particles")
+    particles = spark.read.parquet(f"{tmp_path}/particles")
+    metrics = ops.activation_metrics(particles, odd_thresholds(spark), rows=1000)
+    share = metrics.select("run_id", "step", "mode", "act_frac_S_interp")
+    plan = share._jdf.queryExecution().executedPlan().toString()
+    assert "critical_saturation" in plan and "volume" not in plan
+    expected = {(r["run_id"], r["step"], r["mode"], r["act_frac_S_interp"]) for r in metrics.collect()}
+    assert {tuple(r) for r in share.collect()} == expected
+
+
+def test_interpolation_between_the_nearest_particles(spark):
+    rows = [(1, 0, drop, 1, 1.0 + drop, 1e-21, 1e-19, 2e-18, c) for drop, c in enumerate((1.01, 1.03, 1.02, 1.05, None, float("nan")))]
+    thresholds = spark.createDataFrame([(1, 0, 1.035)], "run_id long, step int, R double")
+    particles = spark.createDataFrame(rows, PARTICLES)
+    for count in (0, 6):
+        found = ops.activation_metrics(particles, thresholds, rows=count).collect()
+        # Active: 1 + 2 + 3 of 21; a quarter of the particle of weight 4 lies below the threshold.
+        assert [round(r["act_frac_S_interp"], 12) for r in found] == [round((6 + 4 * 0.25) / 21, 12)]
+        skipped = ops.activation_metrics(particles.withColumn("drop_id", F.col("drop_id") - 1), thresholds, skip_zero_id=True, rows=count)
+        assert [round(r["act_frac_S_interp"], 12) for r in skipped.collect()] == [round(6 / 21, 12)]
