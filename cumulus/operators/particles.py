Wide particle metrics (widen_modes) and related jobs: keep task memory down with blocks of steps

Symptom: With particles in blocks of steps, the largest task of three related jobs took more memory than with single steps: fraction_by_threshold 90 -> 102 MB, fraction_by_volume 73 -> 81 MB, with_radii 55 -> 63 MB.
Evidence: Blocks fill partitions less evenly, 223,000 instead of 207,000 rows in the largest, and each row carries its block.
Fix: A partition of particles is planned for 160,000 records instead of 200,000; their number still grows with the table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 719 -> 624 s, shuffle 2.61 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 604 -> 638 MB; at 6 GB of input CPU 1982 -> 2173 s, shuffle 16.26 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.92 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 515 -> 675 s, shuffle 2.61 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 604 -> 638 MB.

@@ -24,7 +24,8 @@ from cumulus.operators.series import laid_out, with_block
 
 PARTICLE_KEY = ("run_id", "step", "drop_id")
 METRIC_KEY = ("run_id", "step", "mode")
-ROWS_PER_TASK = 200_000
+# Fewer than for steps: blocks fill partitions less evenly, and rows carry their block.
+ROWS_PER_TASK = 160_000
 STEPS_PER_BLOCK = 16
 
 
